@@ -114,6 +114,14 @@ def async_map_ordered(
     faster for anything Spark can compute itself.
     """
     names = [f.name for f in schema.fields]
+    # Nullable integers would reach pandas as floats; send them as exact
+    # int64 values plus a NULL flag, and return integers as nullable Int64.
+    integral = [f.name for f in df.schema.fields if isinstance(f.dataType, _INTEGRAL)]
+    flagged = df.select(
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in integral else F.col(c) for c in df.columns],
+        *[F.col(c).isNull().alias(f"__null_{c}") for c in integral],
+    )
+    out_dtypes = {f.name: _PANDAS_INT[type(f.dataType)] for f in schema.fields if isinstance(f.dataType, _INTEGRAL)}
 
     def timed(row: dict) -> dict:
         began = time.monotonic()
@@ -122,21 +130,36 @@ def async_map_ordered(
             raise TimeoutError(f"call exceeded {timeout} s")
         return result
 
+    def restore(r: dict) -> dict:
+        row = {}
+        for k, v in r.items():
+            if k.startswith("__null_"):
+                continue
+            if k in integral:
+                row[k] = None if r[f"__null_{k}"] else int(v)
+            else:
+                row[k] = None if _missing(v) else v
+        return row
+
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with _cf.ThreadPoolExecutor(max_workers=concurrency) as pool:
             for batch in batches:
-                rows = [{k: (None if _missing(v) else v) for k, v in r.items()} for r in batch.to_dict("records")]
-                futures = [pool.submit(timed, r) for r in rows]
+                futures = [pool.submit(timed, restore(r)) for r in batch.to_dict("records")]
                 out = []
                 for fut in futures:
                     try:
                         out.append(fut.result(timeout=timeout))
                     except _cf.TimeoutError as exc:
                         raise TimeoutError(f"call exceeded {timeout} s") from exc
-                yield pd.DataFrame(out, columns=names)
+                frame = {n: pd.array([o[n] for o in out], dtype=out_dtypes.get(n, object)) for n in names}
+                yield pd.DataFrame(frame, columns=names)
 
-    return df.mapInPandas(run, schema)
+    return flagged.mapInPandas(run, schema)
 
 
 def _missing(v) -> bool:
     return v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT
+
+
+_INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+_PANDAS_INT = {T.LongType: "Int64", T.IntegerType: "Int32", T.ShortType: "Int16", T.ByteType: "Int8"}

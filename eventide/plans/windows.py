@@ -184,13 +184,13 @@ ALL_SESSION_TOTALS_SQL = _session_sql("", 60_000_000, ", min({'s': seq, 'p': per
 
 ALL_MINUTE_TOTALS_SQL = f"""
 SELECT {_start(60_000_000)} AS window_start, {_start(60_000_000)} + INTERVAL 1 MINUTE AS window_end,
-       count(*) AS events, CAST(sum(incoming) AS BIGINT) AS total, min({'s': seq, 'p': person}).p AS first_person
+       count(*) AS events, CAST(sum(incoming) AS BIGINT) AS total, min({{'s': seq, 'p': person}}).p AS first_person
 FROM {_TIMED} GROUP BY ALL
 """
 
 ALL_SLIDING_MINUTE_TOTALS_SQL = f"""
 SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end,
-       count(*) AS events, CAST(sum(incoming) AS BIGINT) AS total, min({'s': seq, 'p': person}).p AS first_person
+       count(*) AS events, CAST(sum(incoming) AS BIGINT) AS total, min({{'s': seq, 'p': person}}).p AS first_person
 FROM (
   SELECT person, incoming, seq,
          make_timestamp(epoch_us(event_time) // 30000000 * 30000000 - k * 30000000) AS window_start
