@@ -52,7 +52,7 @@ def csv_table(
     staged = lines.filter(~skip).withColumn("__parts", parts)
     cols, oks = [], [F.size("__parts") == len(fields)]
     for i, (name, dtype) in enumerate(fields):
-        value, ok = _typed(F.col("__parts").getItem(i), dtype)
+        value, ok = _typed(F.get(F.col("__parts"), i), dtype)
         cols.append(value.alias(name))
         oks.append(ok)
     good = oks[0]

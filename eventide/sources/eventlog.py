@@ -83,7 +83,7 @@ def parse_marked_lines(
     """
     text = F.col(line)
     is_marker = text.startswith(MARKER_PREFIX)
-    first = F.split(text, ",", 2).getItem(0)
+    first = F.get(F.split(text, ",", 2), 0)
     has_comma = F.instr(text, ",") > 0
     marker_time = F.when(is_marker, parse_local_datetime_utc(F.substring(first, len(MARKER_PREFIX) + 1, 1 << 30)))
     staged = lines.select(
@@ -111,9 +111,9 @@ def parse_marked_lines(
         buckets=buckets,
     )
     rows = timed.filter(~F.col("__marker") & F.col("__comma"))
-    rest = F.split(F.col(line), ",", 2).getItem(1)
-    person = F.split(rest, ",", 2).getItem(0)
-    incoming_text = F.split(rest, ",", 2).getItem(1)
+    rest = F.get(F.split(F.col(line), ",", 2), 1)
+    person = F.get(F.split(rest, ",", 2), 0)
+    incoming_text = F.get(F.split(rest, ",", 2), 1)
     incoming = parse_integer(incoming_text, 32)
     reason = F.when(incoming.isNull(), F.lit(BAD_INCOMING))
     return rows.select(
