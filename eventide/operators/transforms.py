@@ -98,61 +98,67 @@ def with_event_time_millis(df: DataFrame, time: str = "event_time", out: str = "
 
 def async_map_ordered(
     df: DataFrame,
-    fn: Callable[[dict], dict],
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: T.StructType,
     *,
     timeout: float = 1.0,
     concurrency: int = 16,
+    chunk_rows: int = 512,
 ) -> DataFrame:
-    """Call ``fn`` on every row concurrently; results keep the input order.
-
-    Each task runs up to ``concurrency`` calls at once in a thread pool and
-    emits results in the order of its input rows.  A call that takes longer
-    than ``timeout`` seconds fails the task (and, after Spark's retries, the
-    job).  ``fn`` takes a row as a dict and returns a dict with the fields of
-    ``schema``.  Use for I/O-bound lookups; Column expressions and joins are
-    faster for anything Spark can compute itself.
+    """Call ``fn`` concurrently on chunks of rows; results keep input order.
+
+    Each task cuts its rows into chunks of ``chunk_rows`` and runs up to
+    ``concurrency`` calls at once in a thread pool; results are emitted in
+    the order of the input rows.  A call that takes longer than ``timeout``
+    seconds fails the task (and, after Spark's retries, the job).  ``fn``
+    takes a pandas DataFrame of input rows (NULLs as ``None``/``pd.NA``) and
+    returns one with the columns of ``schema`` and one row per input row, in
+    the same order.  Use it for I/O-bound lookups against an external
+    service; for anything Spark can compute itself, a join is faster.
     """
     names = [f.name for f in schema.fields]
-    # Nullable integers would reach pandas as floats; send them as exact
-    # int64 values plus a NULL flag, and return integers as nullable Int64.
-    integral = [f.name for f in df.schema.fields if isinstance(f.dataType, _INTEGRAL)]
+    # Nullable integers would reach pandas as floats: send them as exact
+    # int64 values plus a NULL flag and rebuild nullable Int64 columns.
+    integral = {f.name: _PANDAS_INT[type(f.dataType)] for f in df.schema.fields if isinstance(f.dataType, _INTEGRAL)}
     flagged = df.select(
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in integral else F.col(c) for c in df.columns],
         *[F.col(c).isNull().alias(f"__null_{c}") for c in integral],
     )
     out_dtypes = {f.name: _PANDAS_INT[type(f.dataType)] for f in schema.fields if isinstance(f.dataType, _INTEGRAL)}
+    columns = list(df.columns)
+
+    def restore(batch: pd.DataFrame) -> pd.DataFrame:
+        out = {}
+        for c in columns:
+            if c in integral:
+                out[c] = pd.array(batch[c], dtype=integral[c])
+                out[c][batch[f"__null_{c}"].to_numpy()] = pd.NA
+            else:
+                out[c] = batch[c].astype(object).where(batch[c].notna(), None)
+        return pd.DataFrame(out, columns=columns)
 
-    def timed(row: dict) -> dict:
+    def timed(chunk: pd.DataFrame) -> pd.DataFrame:
         began = time.monotonic()
-        result = fn(row)
+        result = fn(chunk)
         if time.monotonic() - began > timeout:
             raise TimeoutError(f"call exceeded {timeout} s")
+        if len(result) != len(chunk):
+            raise ValueError("the function must return one row per input row")
         return result
 
-    def restore(r: dict) -> dict:
-        row = {}
-        for k, v in r.items():
-            if k.startswith("__null_"):
-                continue
-            if k in integral:
-                row[k] = None if r[f"__null_{k}"] else int(v)
-            else:
-                row[k] = None if _missing(v) else v
-        return row
-
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with _cf.ThreadPoolExecutor(max_workers=concurrency) as pool:
             for batch in batches:
-                futures = [pool.submit(timed, restore(r)) for r in batch.to_dict("records")]
-                out = []
+                rows = restore(batch)
+                chunks = [rows.iloc[i:i + chunk_rows].reset_index(drop=True) for i in range(0, len(rows), chunk_rows)]
+                futures = [pool.submit(timed, c) for c in chunks]
                 for fut in futures:
                     try:
-                        out.append(fut.result(timeout=timeout))
+                        res = fut.result(timeout=timeout)
                     except _cf.TimeoutError as exc:
                         raise TimeoutError(f"call exceeded {timeout} s") from exc
-                frame = {n: pd.array([o[n] for o in out], dtype=out_dtypes.get(n, object)) for n in names}
-                yield pd.DataFrame(frame, columns=names)
+                    yield pd.DataFrame({n: pd.array(res[n], dtype=out_dtypes.get(n, object)) for n in names},
+                                       columns=names)
 
     return flagged.mapInPandas(run, schema)
 
