@@ -1,0 +1,140 @@
+"""Stateful stream operators on ``applyInPandasWithState``.
+
+Each keeps a small state per key across micro-batches (a running sum, a
+partial count block, a source's watermark) and emits rows in append mode.
+Within a micro-batch a key's rows are sorted by arrival order; across
+micro-batches the source must deliver later arrivals later (see
+``eventide.streaming.replay``).  No timeout is used: state is per key and
+bounded, and a key's rows are never dropped for being behind the watermark.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _sorted(pdfs: Iterator[pd.DataFrame], order: str) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
+
+
+def _field(df: DataFrame, name: str) -> T.StructField:
+    return next(f for f in df.schema.fields if f.name == name)
+
+
+def stream_running_sum(df: DataFrame, key: str, value: str, *, order: str = "seq", out: str = "running_sum") -> DataFrame:
+    """Running sum of ``value`` per ``key`` on a stream, one row per input row.
+
+    State per key: the sum so far and the count of non-null values.  The sum
+    is NULL while every value so far is NULL.
+    """
+    schema = T.StructType([_field(df, order), _field(df, key), T.StructField(out, T.LongType())])
+    state_schema = T.StructType([T.StructField("sum", T.LongType()), T.StructField("nonnull", T.LongType())])
+
+    def step(k, pdfs, state):
+        pdf = _sorted(pdfs, order)
+        if pdf.empty:
+            return
+        prior_sum, prior_n = state.get if state.exists else (0, 0)
+        vals = pd.array(pdf[value], dtype="Int64")
+        filled = vals.fillna(0).to_numpy(dtype=np.int64)
+        cums = np.cumsum(filled) + int(prior_sum)
+        cumn = np.cumsum(~vals.isna()) + int(prior_n)
+        result = pd.array(cums, dtype="Int64")
+        result[cumn == 0] = pd.NA
+        state.update((int(cums[-1]), int(cumn[-1])))
+        yield pd.DataFrame({order: pdf[order], key: pdf[key], out: result})
+
+    return df.groupBy(key).applyInPandasWithState(step, schema, state_schema, "append", "NoTimeout")
+
+
+def stream_count_blocks(df: DataFrame, key: str, value: str, size: int, *, order: str = "seq",
+                        time: str = "event_time") -> DataFrame:
+    """Per key, the sum of every complete block of ``size`` consecutive rows.
+
+    State per key: rows seen, and the partial block's sum and non-null
+    count.  A block fires on its last row; an incomplete block never fires.
+    Returns the key, ``fire_seq``, ``fire_event_time`` and ``total``.
+    """
+    staged = df.select(key, order, value, F.unix_micros(F.col(time)).alias("__t_us"))
+    schema = T.StructType([_field(df, key), T.StructField("fire_seq", T.LongType()),
+                           T.StructField("__t_us", T.LongType()), T.StructField("total", T.LongType())])
+    state_schema = T.StructType([T.StructField("count", T.LongType()), T.StructField("sum", T.LongType()),
+                                 T.StructField("nonnull", T.LongType())])
+
+    def step(k, pdfs, state):
+        pdf = _sorted(pdfs, order)
+        if pdf.empty:
+            return
+        count, psum, pnn = state.get if state.exists else (0, 0, 0)
+        vals = pd.array(pdf[value], dtype="Int64")
+        filled = pd.Series(vals.fillna(0).to_numpy(dtype=np.int64))
+        nn = pd.Series((~vals.isna()).astype(np.int64))
+        number = np.arange(1, len(pdf) + 1) + int(count)
+        block = (number - 1) // size
+        sums = filled.groupby(block).sum()
+        nns = nn.groupby(block).sum()
+        first_block = int(count) // size
+        sums[first_block] = sums.get(first_block, 0) + psum
+        nns[first_block] = nns.get(first_block, 0) + pnn
+        firing = number % size == 0
+        fire_blocks = (number[firing] - 1) // size
+        totals = pd.array([int(sums[b]) if nns[b] > 0 else None for b in fire_blocks], dtype="Int64")
+        last = int(number[-1])
+        tail = last // size
+        state.update((last, 0, 0) if last % size == 0 else (last, int(sums[tail]), int(nns[tail])))
+        if firing.any():
+            fire = pdf[firing]
+            yield pd.DataFrame({key: fire[key].to_numpy(), "fire_seq": fire[order].to_numpy(),
+                                "__t_us": pd.array(fire["__t_us"], dtype="Int64"), "total": totals})
+
+    out = staged.groupBy(key).applyInPandasWithState(step, schema, state_schema, "append", "NoTimeout")
+    return out.select(key, "fire_seq", F.timestamp_micros("__t_us").alias("fire_event_time"), "total")
+
+
+_NONE = np.iinfo(np.int64).min
+
+
+def stream_marker_watermark(df: DataFrame, *, source: str = "source", seq: str = "seq", kind: str = "kind",
+                            time: str = "event_time", out: str = "watermark") -> DataFrame:
+    """Stamp each event row of a stream with its source's marker watermark.
+
+    State per source: the greatest marker time so far.  Markers are consumed;
+    event rows are emitted with ``out``, the greatest marker time of the
+    source at a smaller ``seq`` (NULL if none).
+    """
+    keep = [f for f in df.schema.fields if f.name != kind]
+    names = [f.name for f in keep]
+    staged = df.withColumn("__t_us", F.unix_micros(F.col(time)))
+    schema = T.StructType([*keep, T.StructField("__wm_us", T.LongType())])
+    state_schema = T.StructType([T.StructField("wm_us", T.LongType())])
+
+    def step(k, pdfs, state):
+        pdf = _sorted(pdfs, seq)
+        if pdf.empty:
+            return
+        prior = state.get[0] if state.exists else _NONE
+        t = pd.array(pdf["__t_us"], dtype="Int64")
+        is_marker = (pdf[kind] == "watermark").to_numpy() & ~np.asarray(t.isna())
+        mus = np.where(is_marker, t.fillna(0).to_numpy(dtype=np.int64), _NONE)
+        running = np.maximum.accumulate(np.concatenate([[prior], mus]))
+        before, last = running[:-1], int(running[-1])
+        if last != _NONE:
+            state.update((last,))
+        events = (pdf[kind] == "event").to_numpy()
+        wm = pd.array(np.where(before == _NONE, 0, before), dtype="Int64")
+        wm[before == _NONE] = pd.NA
+        outp = pdf.loc[events, names].reset_index(drop=True)
+        outp["__wm_us"] = wm[events]
+        yield outp
+
+    stamped = staged.groupBy(source).applyInPandasWithState(step, schema, state_schema, "append", "NoTimeout")
+    return stamped.withColumn(out, F.timestamp_micros("__wm_us")).drop("__wm_us")
