@@ -19,9 +19,16 @@ from eventide.operators.lateness import lateness_class, DISCARDED
 from eventide.operators.windows import duration_text, max_ts_of, window_start_of
 from eventide.sources.eventlog import parse_marked_lines
 from eventide.sources.events import read_table
-from eventide.sources.kafka import encode_records
+from eventide.functions.text import decode_utf8
+from eventide.functions.times import EPOCH_START, parse_local_datetime_utc
+from eventide.sources.kafka import encode_records, first_field
 from eventide.streaming.replay import replay, work_folder
-from eventide.streaming.stateful import stream_count_blocks, stream_marker_watermark, stream_running_sum
+from eventide.streaming.stateful import (
+    stream_count_blocks,
+    stream_marker_watermark,
+    stream_record_times,
+    stream_running_sum,
+)
 
 HOUR = _dt.timedelta(hours=1)
 CHUNKS = 4
@@ -199,3 +206,68 @@ SELECT 'files' AS sink, seq FROM incoming_events WHERE kind = 'event'
 UNION ALL
 SELECT 'topic' AS sink, seq FROM incoming_events WHERE kind = 'event' AND event_time IS NOT NULL
 """
+
+
+def streamed_broker_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Broker records consumed continuously, stamped per partition.
+
+    The time-repair clock and the watermark of each partition are state, so
+    they carry across micro-batches and restarts.
+    """
+    run = work_folder(spark, "broker-ingest")
+    table = read_table(spark, folder, "kafka_records")
+    start_us = int(EPOCH_START.timestamp() * 1_000_000)
+
+    def start(stream: DataFrame):
+        decoded = stream.select("topic", "partition_id", "record_offset", decode_utf8("record_value").alias("value"))
+        decoded = decoded.withColumn("__t_us", F.unix_micros(parse_local_datetime_utc(first_field(F.col("value")))))
+        return _sink(stream_record_times(decoded, start_us=start_us), run, "out")
+
+    replay(spark, table, "record_offset", start, run, chunks=CHUNKS, restart_after=RESTART_AFTER)
+    return spark.read.parquet(os.path.join(run, "out")).select(
+        "topic", "partition_id", "record_offset", "value", "event_time", "time_repaired", "watermark")
+
+
+def round_trip_through_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Events published to a topic by one job and consumed by a second one.
+
+    The publisher writes records in the broker layout, with event time as
+    the record time and the source row's ``seq`` in a header, into a topic
+    log folder; the consumer is a separate streaming query with its own
+    checkpoint that reads the time back from the value's first field.
+    """
+    run = work_folder(spark, "round-trip")
+    topic_log = os.path.join(run, "topic")
+    events = read_table(spark, folder, "incoming_events")
+
+    def publish(stream: DataFrame):
+        timed = stream.filter((F.col("kind") == "event") & F.col("event_time").isNotNull())
+        records = encode_records(timed, "person-incoming-out").select(
+            "topic", F.col("record_key").alias("key"), F.col("record_value").alias("value"),
+            F.col("record_time").alias("timestamp"),
+            F.array(F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value")))
+            .alias("headers"))
+        return _sink(records, run, "topic")
+
+    replay(spark, events, "seq", publish, run, chunks=CHUNKS)
+    consumed = os.path.join(run, "consumed")
+
+    log = spark.readStream.schema(spark.read.parquet(topic_log).schema).parquet(topic_log)
+    value = decode_utf8("value")
+    back = log.select(
+        F.get(F.col("headers"), 0).value.cast("string").cast("long").alias("seq"),
+        parse_local_datetime_utc(first_field(value)).alias("event_time_back"),
+        value.alias("value"),
+    )
+    query = (back.writeStream.format("parquet").option("path", consumed)
+             .option("checkpointLocation", os.path.join(run, "consumer-checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(consumed)
+
+
+ROUND_TRIP_THROUGH_TOPIC_SQL = """
+SELECT seq, make_timestamp(epoch_ms(event_time) * 1000) AS event_time_back,
+       strftime(event_time AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || ',' || coalesce(person, '') || ','
+         || coalesce(CAST(incoming AS VARCHAR), '') AS value
+FROM incoming_events WHERE kind = 'event' AND event_time IS NOT NULL
+"""

@@ -138,3 +138,49 @@ def stream_marker_watermark(df: DataFrame, *, source: str = "source", seq: str =
 
     stamped = staged.groupBy(source).applyInPandasWithState(step, schema, state_schema, "append", "NoTimeout")
     return stamped.withColumn(out, F.timestamp_micros("__wm_us")).drop("__wm_us")
+
+
+def stream_record_times(df: DataFrame, *, keys=("topic", "partition_id"), order: str = "record_offset",
+                        parsed: str = "__t_us", start_us: int) -> DataFrame:
+    """Event time and watermark of broker records on a stream, per partition.
+
+    ``parsed`` holds the time read from each value in epoch micros (NULL
+    when unparsable).  State per partition: the clock (last event time) and
+    the watermark.  A record without a time gets the clock + 1 ms; the
+    watermark is the greatest earlier ``event_time - 1 ms``.  Adds
+    ``event_time``, ``time_repaired`` and ``watermark``.
+    """
+    keys = list(keys)
+    fields = [f for f in df.schema.fields if f.name != parsed]
+    names = [f.name for f in fields]
+    schema = T.StructType([*fields, T.StructField("__et_us", T.LongType()), T.StructField("time_repaired", T.BooleanType()),
+                           T.StructField("__wm_us", T.LongType())])
+    state_schema = T.StructType([T.StructField("clock_us", T.LongType()), T.StructField("wm_us", T.LongType())])
+
+    def step(k, pdfs, state):
+        pdf = _sorted(pdfs, order)
+        if pdf.empty:
+            return
+        clock, wm = state.get if state.exists else (start_us, _NONE)
+        t = pd.array(pdf[parsed], dtype="Int64")
+        good = ~np.asarray(t.isna())
+        tv = t.fillna(0).to_numpy(dtype=np.int64)
+        i = np.arange(len(pdf))
+        last_good = np.maximum.accumulate(np.where(good, i, -1))
+        base = np.where(last_good >= 0, tv[np.maximum(last_good, 0)], clock)
+        steps = np.where(last_good >= 0, i - last_good, i + 1)
+        et = base + steps * 1000
+        before = np.maximum.accumulate(np.concatenate([[wm], et - 1000]))
+        wm_before, new_wm = before[:-1], int(before[-1])
+        state.update((int(et[-1]), new_wm))
+        out = pdf[names].reset_index(drop=True)
+        out["__et_us"] = et
+        out["time_repaired"] = ~good
+        w = pd.array(np.where(wm_before == _NONE, 0, wm_before), dtype="Int64")
+        w[wm_before == _NONE] = pd.NA
+        out["__wm_us"] = w
+        yield out
+
+    stamped = df.groupBy(*keys).applyInPandasWithState(step, schema, state_schema, "append", "NoTimeout")
+    return (stamped.withColumn("event_time", F.timestamp_micros("__et_us"))
+            .withColumn("watermark", F.timestamp_micros("__wm_us")).drop("__et_us", "__wm_us"))

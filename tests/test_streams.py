@@ -12,9 +12,18 @@ CASES = [
     (streams.streamed_late_rows, streams.STREAMED_LATE_ROWS_SQL),
     (streams.fanned_out_deliveries, streams.FANNED_OUT_DELIVERIES_SQL),
     (streams.streamed_log_ingest, ingest.PARSED_EVENT_LOG_SQL),
+    (streams.round_trip_through_topic, streams.ROUND_TRIP_THROUGH_TOPIC_SQL),
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_streamed_broker_ingest_equals_batch(spark, scale):
+    folder = data_dir(scale)
+    got = sorted(map(tuple, streams.streamed_broker_ingest(spark, folder).collect()))
+    exp = sorted(map(tuple, ingest.stamped_broker_records(spark, folder).collect()))
+    assert got == exp
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_stream_equals_batch(spark, job, sql, scale):
