@@ -271,3 +271,109 @@ SELECT seq, make_timestamp(epoch_ms(event_time) * 1000) AS event_time_back,
          || coalesce(CAST(incoming AS VARCHAR), '') AS value
 FROM incoming_events WHERE kind = 'event' AND event_time IS NOT NULL
 """
+
+
+# Engine watermark delay for the stream joins: longer than any lateness in
+# the inputs, so the engine only uses it to drop join state, never rows.
+JOIN_STATE_DELAY = "2 days"
+TEN_SECONDS = _dt.timedelta(seconds=10)
+TWO_SECONDS = _dt.timedelta(seconds=2)
+
+
+def _stamp_to_table(spark: SparkSession, table: DataFrame, run: str, name: str) -> str:
+    """Stream ``table`` through marker-watermark stamping into a table."""
+    def start(stream: DataFrame):
+        return _sink(stream_marker_watermark(stream), run, name)
+
+    replay(spark, table, "seq", start, os.path.join(run, f"{name}-input"), chunks=CHUNKS)
+    return os.path.join(run, name)
+
+
+def _stamped_stream(spark: SparkSession, path: str) -> DataFrame:
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path).filter(F.col("event_time").isNotNull())
+
+
+def _join_to_table(spark: SparkSession, pairs: DataFrame, run: str) -> DataFrame:
+    out = os.path.join(run, "pairs")
+    query = (pairs.writeStream.format("parquet").outputMode("append").option("path", out)
+             .option("checkpointLocation", os.path.join(run, "pairs-checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(out)
+
+
+def streamed_window_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Window join of the incoming and grade streams per person and 10 s.
+
+    A row is dropped when its own marker watermark had already closed its
+    window.  The join is Spark's stream-stream inner join on (person,
+    window), which emits every pair once.
+    """
+    run = work_folder(spark, "window-join")
+    inc = _stamp_to_table(spark, read_table(spark, folder, "incoming_events"), run, "incoming")
+    gr = _stamp_to_table(spark, read_table(spark, folder, "grade_events"), run, "grade")
+
+    def side(path: str, seq_name: str, value: str, t: str) -> DataFrame:
+        s = _stamped_stream(spark, path)
+        start = window_start_of(F.col("event_time"), TEN_SECONDS)
+        s = s.withColumn("window_start", start).filter(
+            F.col("watermark").isNull() | (F.col("watermark") < max_ts_of(start + F.lit(TEN_SECONDS))))
+        return s.select(F.col("person").alias(f"{t}_person"), F.col("window_start").alias(f"{t}_window"),
+                        F.col("event_time").alias(f"{t}_time"), F.col("seq").alias(seq_name), value
+                        ).withWatermark(f"{t}_time", JOIN_STATE_DELAY)
+
+    left = side(inc, "incoming_seq", "incoming", "l")
+    right = side(gr, "grade_seq", "grade", "r")
+    pairs = left.join(right, (F.col("l_person") == F.col("r_person")) & (F.col("l_window") == F.col("r_window"))
+                      & (F.col("r_time") >= F.col("l_time") - F.lit(TEN_SECONDS))
+                      & (F.col("r_time") <= F.col("l_time") + F.lit(TEN_SECONDS)))
+    out = pairs.select(F.col("l_person").alias("person"), max_ts_of(F.col("l_window") + F.lit(TEN_SECONDS)).alias("max_ts"),
+                       "incoming_seq", "grade_seq", "incoming", "grade")
+    return _join_to_table(spark, out, run)
+
+
+def streamed_interval_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Interval join (±2 s) of the incoming and grade streams per person.
+
+    A row is dropped when its time is behind its own side's marker
+    watermark.  The time-range condition lets Spark drop join state once
+    both engine watermarks have passed it.
+    """
+    run = work_folder(spark, "interval-join")
+    inc = _stamp_to_table(spark, read_table(spark, folder, "incoming_events"), run, "incoming")
+    gr = _stamp_to_table(spark, read_table(spark, folder, "grade_events"), run, "grade")
+
+    def side(path: str, seq_name: str, value: str, t: str) -> DataFrame:
+        s = _stamped_stream(spark, path)
+        s = s.filter(F.col("watermark").isNull() | (F.col("event_time") >= F.col("watermark")))
+        return s.select(F.col("person").alias(f"{t}_person"), F.col("event_time").alias(f"{t}_time"),
+                        F.col("seq").alias(seq_name), value).withWatermark(f"{t}_time", JOIN_STATE_DELAY)
+
+    left = side(inc, "incoming_seq", "incoming", "l")
+    right = side(gr, "grade_seq", "grade", "r")
+    pairs = left.join(right, (F.col("l_person") == F.col("r_person"))
+                      & (F.col("r_time") >= F.col("l_time") - F.lit(TWO_SECONDS))
+                      & (F.col("r_time") <= F.col("l_time") + F.lit(TWO_SECONDS)))
+    out = pairs.select(F.col("l_person").alias("person"), "incoming_seq", "grade_seq", "incoming", "grade",
+                       F.greatest("l_time", "r_time").alias("pair_time"))
+    return _join_to_table(spark, out, run)
+
+
+STREAMED_WINDOW_PAIRS_SQL = """
+WITH s AS (
+  SELECT *, 'i' AS side FROM (
+    SELECT seq, person, event_time, incoming, NULL AS grade, max(CASE WHEN kind = 'watermark' THEN event_time END)
+           OVER (PARTITION BY source ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm, kind
+    FROM incoming_events) WHERE kind = 'event'
+  UNION ALL
+  SELECT *, 'g' FROM (
+    SELECT seq, person, event_time, NULL, grade, max(CASE WHEN kind = 'watermark' THEN event_time END)
+           OVER (PARTITION BY source ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm, kind
+    FROM grade_events) WHERE kind = 'event'
+), k AS (
+  SELECT *, epoch_us(event_time) // 10000000 AS w FROM s
+  WHERE event_time IS NOT NULL AND (wm IS NULL OR wm < make_timestamp((epoch_us(event_time) // 10000000) * 10000000 + 9999000))
+)
+SELECT l.person, make_timestamp(l.w * 10000000 + 9999000) AS max_ts, l.seq AS incoming_seq, r.seq AS grade_seq,
+       l.incoming, r.grade
+FROM k l JOIN k r ON l.side = 'i' AND r.side = 'g' AND l.person = r.person AND l.w = r.w
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventide.plans import ingest, streams
+from eventide.plans import ingest, joins, streams
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -13,6 +13,8 @@ CASES = [
     (streams.fanned_out_deliveries, streams.FANNED_OUT_DELIVERIES_SQL),
     (streams.streamed_log_ingest, ingest.PARSED_EVENT_LOG_SQL),
     (streams.round_trip_through_topic, streams.ROUND_TRIP_THROUGH_TOPIC_SQL),
+    (streams.streamed_window_pairs, streams.STREAMED_WINDOW_PAIRS_SQL),
+    (streams.streamed_interval_pairs, joins.PERSON_INTERVAL_PAIRS_SQL),
 ]
 
 
