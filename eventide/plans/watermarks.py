@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.times import EPOCH_START
 from eventide.operators import watermarks as wmk
-from eventide.operators.scan import choose_buckets, prefix_aggregate
-from eventide.sources.events import EVENT, MARKER, event_rows, read_table, with_marker_watermark
+from eventide.operators.scan import prefix_aggregate
+from eventide.sources.events import MARKER, event_rows, read_table, with_marker_watermark
 
 
 def repaired_event_times(spark: SparkSession, folder: str) -> DataFrame:

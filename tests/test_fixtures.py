@@ -7,7 +7,6 @@ and rows are in arrival order.
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +28,7 @@ F3 = "0:Mike:10 100:John:20 W120 200:Mike:30 300:Mike:25 W300 400:John:12 500:Jo
 SMALL = Buckets(0, 3)  # several buckets over a handful of rows, to exercise the carry
 
 
-def stream(spark, text, person="Mike", value_type=int):
+def stream(spark, text, person="Mike"):
     rows = []
     for i, tok in enumerate(text.split()):
         if tok.startswith("W"):
