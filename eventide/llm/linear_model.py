@@ -99,6 +99,16 @@ def calibrate(scores: np.ndarray, positive: np.ndarray, steps: int = 50) -> tupl
     return float(slope[0] / scale), float(slope[1])
 
 
+def best_cut(scores: np.ndarray, positive: np.ndarray, false_alarm_cost: float) -> float:
+    """The score that best parts the classes: most positives above it, less the cost of the others' share."""
+    order = np.argsort(-scores, kind="stable")
+    ordered, hits = scores[order], positive[order]
+    worth = np.cumsum(hits) / hits.sum() - false_alarm_cost * np.cumsum(~hits) / (~hits).sum()
+    ends = np.flatnonzero(np.append(ordered[1:] < ordered[:-1], True))
+    at = int(ends[worth[ends].argmax()])
+    return float(ordered[at] + ordered[min(at + 1, len(ordered) - 1)]) / 2
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> list[tuple[bytes, int]]:
     """Texts and labels of at most ``rows`` labelled documents, chosen by a hash of their ids.
 

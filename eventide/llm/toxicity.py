@@ -18,16 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.linear_model import Features, LinearModel, calibrate, fit, joined, labelled_sample, sigmoid
+from eventide.llm.linear_model import Features, LinearModel, best_cut, calibrate, fit, joined, labelled_sample, sigmoid
 from eventide.llm.text_bytes import ALPHANUMERIC, TextBytes, text_slices
 
 DIMENSION_BITS = 22
 #: Labelled documents that the model is fitted on, at most.
 SAMPLE_ROWS = 8000
 #: How far a word's share among toxic documents must lie above chance, in standard deviations.
-MIN_ASSOCIATION = 8.0
+MIN_ASSOCIATION = 7.0
 MIN_TOXIC_DOCUMENTS = 4
 TOP_GRADE = 3
+#: What a share of clean documents called toxic costs against the same share of toxic ones missed.
+FALSE_ALARM_COST = 10.0
 #: Documents at least this likely to have a grade of 1 or more are toxic.
 MIN_CHANCE = 0.5
 
@@ -68,7 +70,7 @@ def associated(known: Features, toxic: np.ndarray) -> np.ndarray:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, *, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Fit on labelled documents (``toxic`` 1 or 0); every fourth calibrates.
+    """Fit on labelled documents (``toxic`` 1 or 0); every fourth sets the score where they part.
 
     Without labels of both kinds, no document is toxic.
     """
@@ -78,16 +80,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, *, sample_rows: int = SAM
     if len(set(toxic[held])) < 2 or len(set(toxic[~held])) < 2:
         return ToxicityModel(LinearModel(np.zeros(1 << DIMENSION_BITS, np.float32), np.zeros(1)), 0.0, -20.0)
     known = joined([features([text for text, _ in sample[i:i + 500]]) for i in range(0, len(sample), 500)])
-    used = associated(known.take(~held), toxic[~held])
+    used = associated(known, toxic)
     inside = used[known.columns]
     known = Features(known.rows[inside], known.columns[inside], known.values[inside], known.n_rows)
     found = np.bincount(known.rows, minlength=len(sample))
     cuts = np.quantile(found[toxic], np.arange(1, TOP_GRADE) / TOP_GRADE)
     grades = np.where(toxic, 1 + np.searchsorted(cuts, found), 0)
-    model = fit(known.take(~held), grades[~held], dimensions=1 << DIMENSION_BITS, penalty=1e-3, steps=300, rate=0.1,
-                raising_only=True)
-    scores = model.scores(known.take(held))
-    return ToxicityModel(model, *calibrate(scores, toxic[held]))
+    model = fit(known, grades, dimensions=1 << DIMENSION_BITS, penalty=1e-3, steps=300, rate=0.1, raising_only=True)
+    scores = model.scores(known)[held]
+    slope, _ = calibrate(scores, toxic[held])
+    return ToxicityModel(model, slope, -slope * best_cut(scores, toxic[held], FALSE_ALARM_COST))
 
 
 def grade_toxicity(model: ToxicityModel, *, min_chance: float = MIN_CHANCE) -> Callable[..., Column]:
