@@ -1,38 +1,35 @@
 """Streaming jobs: the event tables replayed as streams in arrival order.
 
 Each job starts a Structured Streaming query over a watched folder, feeds
-the table into it chunk by chunk (see ``eventide.streaming.replay``),
-restarts the query from its checkpoint part-way to show that no row is lost
-or repeated, and returns what the sink holds at the end.
+the table into it chunk by chunk (see ``eventide.streaming.replay``), each
+resuming from the checkpoint, and returns what the sink holds at the end.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.streaming import DataStreamWriter
 
-from eventide.operators.lateness import lateness_class, DISCARDED
+from eventide.functions.text import decode_utf8
+from eventide.functions.times import parse_local_datetime_utc
+from eventide.operators.joins import interval_join, window_join
+from eventide.operators.lateness import DISCARDED, lateness_class
 from eventide.operators.windows import duration_text, max_ts_of, window_start_of
 from eventide.sources.eventlog import parse_marked_lines
 from eventide.sources.events import read_table
-from eventide.functions.text import decode_utf8
-from eventide.functions.times import EPOCH_START, parse_local_datetime_utc
 from eventide.sources.kafka import encode_records, first_field
+from eventide.sources.sinks import write_batch
+from eventide.streaming import carried
 from eventide.streaming.replay import replay, work_folder
-from eventide.streaming.stateful import (
-    stream_count_blocks,
-    stream_marker_watermark,
-    stream_record_times,
-    stream_running_sum,
-)
 
 HOUR = _dt.timedelta(hours=1)
 CHUNKS = 4
-RESTART_AFTER = 2
+MARKER_COLUMNS = "seq bigint, source string, kind string, event_time timestamp"
 
 
 def _sink(stream: DataFrame, folder: str, name: str, mode: str = "append"):
@@ -41,30 +38,35 @@ def _sink(stream: DataFrame, folder: str, name: str, mode: str = "append"):
             .option("checkpointLocation", os.path.join(folder, f"{name}-checkpoint")))
 
 
+def _each_batch(run: str, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame], DataStreamWriter]:
+    """A stream writer that hands every micro-batch and its id to ``write``."""
+    return lambda stream: stream.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(run, "checkpoint"))
+
+
 def streamed_running_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Running incoming sum per person, kept as state across micro-batches."""
+    """Running incoming sum per person, carried across micro-batches."""
     run = work_folder(spark, "running-totals")
-    table = read_table(spark, folder, "incoming_events")
+    out = os.path.join(run, "out")
+    totals = carried.CarriedRows(spark, os.path.join(run, "totals"), "person string, seq bigint, incoming bigint")
 
-    def start(stream: DataFrame):
-        events = stream.filter(F.col("kind") == "event")
-        return _sink(stream_running_sum(events, "person", "incoming"), run, "out")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(carried.running_totals(totals, batch, batch_id), out, batch_id)
 
-    replay(spark, table, "seq", start, run, chunks=CHUNKS, restart_after=RESTART_AFTER)
-    return spark.read.parquet(os.path.join(run, "out")).select("seq", "person", "running_sum")
+    replay(spark, read_table(spark, folder, "incoming_events"), "seq", _each_batch(run, write), run, chunks=CHUNKS)
+    return spark.read.parquet(out).select("seq", "person", "running_sum")
 
 
 def streamed_count_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Per person, each complete block of 100 events as it completes."""
     run = work_folder(spark, "count-blocks")
-    table = read_table(spark, folder, "incoming_events")
+    out = os.path.join(run, "out")
+    rest = carried.CarriedRows(spark, os.path.join(run, "rest"), "seq bigint, person string, event_time timestamp, incoming bigint")
 
-    def start(stream: DataFrame):
-        events = stream.filter(F.col("kind") == "event")
-        return _sink(stream_count_blocks(events, "person", "incoming", 100), run, "out")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(carried.full_blocks(rest, batch, batch_id, 100), out, batch_id)
 
-    replay(spark, table, "seq", start, run, chunks=CHUNKS, restart_after=RESTART_AFTER)
-    return spark.read.parquet(os.path.join(run, "out")).select("person", "fire_seq", "fire_event_time", "total")
+    replay(spark, read_table(spark, folder, "incoming_events"), "seq", _each_batch(run, write), run, chunks=CHUNKS)
+    return spark.read.parquet(out).select("person", "fire_seq", "fire_event_time", "total")
 
 
 def streamed_native_hourly_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,39 +87,36 @@ def streamed_native_hourly_totals(spark: SparkSession, folder: str) -> DataFrame
                          "events", "total")
         return _sink(out, run, "out")
 
-    replay(spark, table, "seq", start, run, chunks=CHUNKS, restart_after=RESTART_AFTER)
+    replay(spark, table, "seq", start, run, chunks=CHUNKS)
     return spark.read.parquet(os.path.join(run, "out"))
 
 
 def streamed_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows arriving after their hourly window closed, routed to a late sink.
 
-    Each source's marker watermark is kept as state; every micro-batch
-    writes its late rows to the late-rows sink and the partial window totals
-    of the other rows to a totals sink, both idempotently by batch id.
+    Every micro-batch writes its late rows, and the partial window totals of
+    the other rows, under its id.  At the end of the input the parts become
+    one total per person and window in the second sink, ``window-totals``.
     """
     run = work_folder(spark, "late-rows")
-    table = read_table(spark, folder, "incoming_events")
-    late_path, totals_path = os.path.join(run, "late"), os.path.join(run, "totals")
+    late_path, parts_path = os.path.join(run, "late"), os.path.join(run, "window-parts")
+    markers = carried.CarriedRows(spark, os.path.join(run, "markers"), MARKER_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        timed = batch.filter(F.col("event_time").isNotNull())
+        timed = carried.stamped(markers, batch, batch_id)
         start = window_start_of(F.col("event_time"), HOUR)
-        cls = lateness_class(F.col("watermark"), max_ts_of(start + F.lit(HOUR)))
-        timed = timed.withColumn("__late", cls == DISCARDED).persist()
-        timed.filter("__late").drop("__late", "watermark").write.mode("overwrite").parquet(
-            os.path.join(late_path, f"batch={batch_id}"))
-        (timed.filter(~F.col("__late")).groupBy("person", start.alias("window_start"))
-         .agg(F.count(F.lit(1)).alias("events"), F.sum("incoming").alias("total"))
-         .write.mode("overwrite").parquet(os.path.join(totals_path, f"batch={batch_id}")))
+        late = lateness_class(F.col("watermark"), max_ts_of(start + F.lit(HOUR))) == DISCARDED
+        timed = timed.withColumn("__late", late).persist()
+        write_batch(timed.filter("__late").drop("__late", "watermark"), late_path, batch_id)
+        parts = timed.filter(~F.col("__late")).groupBy("person", start.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("events"), F.sum("incoming").alias("total"))
+        write_batch(parts, parts_path, batch_id)
         timed.unpersist()
 
-    def start(stream: DataFrame):
-        stamped = stream_marker_watermark(stream)
-        return (stamped.writeStream.foreachBatch(write)
-                .option("checkpointLocation", os.path.join(run, "checkpoint")))
-
-    replay(spark, table, "seq", start, run, chunks=CHUNKS, restart_after=RESTART_AFTER)
+    replay(spark, read_table(spark, folder, "incoming_events"), "seq", _each_batch(run, write), run, chunks=CHUNKS)
+    totals = spark.read.parquet(parts_path).groupBy("person", "window_start").agg(
+        F.sum("events").alias("events"), F.sum("total").alias("total"))
+    totals.write.mode("overwrite").parquet(os.path.join(run, "window-totals"))
     return spark.read.parquet(late_path).select("seq", "source", "event_time", "person", "incoming")
 
 
@@ -129,23 +128,17 @@ def streamed_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     id (a retried batch overwrites its own output).
     """
     run = work_folder(spark, "log-ingest")
-    lines = read_table(spark, folder, "incoming_log")
-    # The list of files is small; number it in name order.
-    files = lines.select("file_name").distinct().withColumn("__file_no", F.dense_rank().over(Window.orderBy("file_name")))
-    numbered = lines.join(files, on="file_name")
+    # Files may arrive in any order, so a hash of the name deals them out.
+    lines = read_table(spark, folder, "incoming_log").withColumn("__turn", F.pmod(F.xxhash64("file_name"), F.lit(CHUNKS)))
     out_path, bad_path = os.path.join(run, "events"), os.path.join(run, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_marked_lines(batch.drop("__file_no")).persist()
-        parsed.filter(F.col("reason").isNull()).write.mode("overwrite").parquet(os.path.join(out_path, f"batch={batch_id}"))
-        parsed.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(os.path.join(bad_path, f"batch={batch_id}"))
+        parsed = parse_marked_lines(batch.drop("__turn")).persist()
+        write_batch(parsed.filter(F.col("reason").isNull()), out_path, batch_id)
+        write_batch(parsed.filter(F.col("reason").isNotNull()), bad_path, batch_id)
         parsed.unpersist()
 
-    def start(stream: DataFrame):
-        return stream.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(run, "checkpoint"))
-
-    n_files = files.count()
-    replay(spark, numbered, "__file_no", start, run, chunks=max(1, min(CHUNKS, n_files)), restart_after=1)
+    replay(spark, lines, "__turn", _each_batch(run, write), run, chunks=CHUNKS)
     cols = ["file_name", "line_no", "event_time", "time_repaired", "person", "incoming", "watermark", "reason"]
     return spark.read.parquet(out_path).select(*cols).unionByName(spark.read.parquet(bad_path).select(*cols))
 
@@ -164,15 +157,12 @@ def fanned_out_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         events = batch.filter(F.col("kind") == "event").persist()
-        events.write.mode("overwrite").parquet(os.path.join(files_path, f"batch={batch_id}"))
+        write_batch(events, files_path, batch_id)
         records = encode_records(events.filter(F.col("event_time").isNotNull()), "person-incoming-out")
-        records.write.mode("overwrite").parquet(os.path.join(topic_path, f"batch={batch_id}"))
+        write_batch(records, topic_path, batch_id)
         events.unpersist()
 
-    def start(stream: DataFrame):
-        return stream.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(run, "checkpoint"))
-
-    replay(spark, table, "seq", start, run, chunks=CHUNKS, restart_after=RESTART_AFTER)
+    replay(spark, table, "seq", _each_batch(run, write), run, chunks=CHUNKS)
     files = spark.read.parquet(files_path).select(F.lit("files").alias("sink"), "seq")
     topic = spark.read.parquet(topic_path).select(F.lit("topic").alias("sink"), "seq")
     return files.unionByName(topic)
@@ -211,20 +201,19 @@ SELECT 'topic' AS sink, seq FROM incoming_events WHERE kind = 'event' AND event_
 def streamed_broker_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Broker records consumed continuously, stamped per partition.
 
-    The time-repair clock and the watermark of each partition are state, so
-    they carry across micro-batches and restarts.
+    The time-repair clock and the watermark of each partition carry across
+    micro-batches and restarts.
     """
     run = work_folder(spark, "broker-ingest")
-    table = read_table(spark, folder, "kafka_records")
-    start_us = int(EPOCH_START.timestamp() * 1_000_000)
+    out = os.path.join(run, "out")
+    clocks = carried.CarriedRows(
+        spark, os.path.join(run, "clocks"), "topic string, partition_id int, record_offset bigint, record_value binary")
 
-    def start(stream: DataFrame):
-        decoded = stream.select("topic", "partition_id", "record_offset", decode_utf8("record_value").alias("value"))
-        decoded = decoded.withColumn("__t_us", F.unix_micros(parse_local_datetime_utc(first_field(F.col("value")))))
-        return _sink(stream_record_times(decoded, start_us=start_us), run, "out")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(carried.stamped_records(clocks, batch, batch_id), out, batch_id)
 
-    replay(spark, table, "record_offset", start, run, chunks=CHUNKS, restart_after=RESTART_AFTER)
-    return spark.read.parquet(os.path.join(run, "out")).select(
+    replay(spark, read_table(spark, folder, "kafka_records"), "record_offset", _each_batch(run, write), run, chunks=CHUNKS)
+    return spark.read.parquet(out).select(
         "topic", "partition_id", "record_offset", "value", "event_time", "time_repaired", "watermark")
 
 
@@ -273,89 +262,73 @@ FROM incoming_events WHERE kind = 'event' AND event_time IS NOT NULL
 """
 
 
-# Engine watermark delay for the stream joins: longer than any lateness in
-# the inputs, so the engine only uses it to drop join state, never rows.
-JOIN_STATE_DELAY = "2 days"
 TEN_SECONDS = _dt.timedelta(seconds=10)
 TWO_SECONDS = _dt.timedelta(seconds=2)
 
 
-def _stamp_to_table(spark: SparkSession, table: DataFrame, run: str, name: str) -> str:
-    """Stream ``table`` through marker-watermark stamping into a table."""
-    def start(stream: DataFrame):
-        return _sink(stream_marker_watermark(stream), run, name)
-
-    replay(spark, table, "seq", start, os.path.join(run, f"{name}-input"), chunks=CHUNKS)
-    return os.path.join(run, name)
-
-
-def _stamped_stream(spark: SparkSession, path: str) -> DataFrame:
-    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path).filter(F.col("event_time").isNotNull())
+def _joined_streams(
+    spark: SparkSession, folder: str, name: str, on_time: Column, reach: _dt.timedelta,
+    pairs_of: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Pairs of incoming and grade rows, each found when its later row arrives.
 
-
-def _join_to_table(spark: SparkSession, pairs: DataFrame, run: str) -> DataFrame:
+    Both tables arrive as one stream in ``seq`` order.  ``on_time`` selects
+    the rows that their source's watermark lets in.  A micro-batch pairs its
+    new rows with each other and with earlier rows within ``reach`` of them.
+    Earlier rows lie in a table per side, read by time range: as rows behind
+    their watermark are dropped, that range moves on with the watermarks.
+    """
+    run = work_folder(spark, name)
     out = os.path.join(run, "pairs")
-    query = (pairs.writeStream.format("parquet").outputMode("append").option("path", out)
-             .option("checkpointLocation", os.path.join(run, "pairs-checkpoint")).trigger(availableNow=True).start())
-    query.awaitTermination()
+    sides = {"incoming": "incoming_seq", "grade": "grade_seq"}
+    markers = carried.CarriedRows(spark, os.path.join(run, "markers"), MARKER_COLUMNS)
+    tables = [read_table(spark, folder, f"{side}_events").withColumn("source", F.concat(F.lit(f"{side} "), "source"))
+              .withColumn("side", F.lit(side)) for side in sides]
+    both = tables[0].unionByName(tables[1], allowMissingColumns=True)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = carried.stamped(markers, batch, batch_id).filter(on_time).persist()
+        bounds = rows.agg(F.min("event_time").alias("first"), F.max("event_time").alias("last")).first()
+        new, old = {}, {}
+        for side, seq in sides.items():
+            new[side] = rows.filter(F.col("side") == side).select("person", "event_time", F.col("seq").alias(seq), side)
+            path = os.path.join(run, side)
+            if batch_id:
+                earlier = spark.read.schema(new[side].schema).parquet(*[os.path.join(path, f"batch={i}") for i in range(batch_id)])
+                old[side] = earlier.filter(F.col("event_time").between(
+                    F.lit(bounds.first) - F.lit(reach), F.lit(bounds.last) + F.lit(reach))) if bounds.first else earlier.limit(0)
+            write_batch(new[side], path, batch_id)
+        pairs = pairs_of(new["incoming"], new["grade"])
+        if batch_id:
+            pairs = pairs.unionByName(pairs_of(new["incoming"], old["grade"])).unionByName(pairs_of(old["incoming"], new["grade"]))
+        write_batch(pairs, out, batch_id)
+        rows.unpersist()
+
+    replay(spark, both, "seq", _each_batch(run, write), run, chunks=CHUNKS)
     return spark.read.parquet(out)
 
 
 def streamed_window_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Window join of the incoming and grade streams per person and 10 s.
 
-    A row is dropped when its own marker watermark had already closed its
-    window.  The join is Spark's stream-stream inner join on (person,
-    window), which emits every pair once.
+    A row is dropped when its own marker watermark had already closed its window.
     """
-    run = work_folder(spark, "window-join")
-    inc = _stamp_to_table(spark, read_table(spark, folder, "incoming_events"), run, "incoming")
-    gr = _stamp_to_table(spark, read_table(spark, folder, "grade_events"), run, "grade")
-
-    def side(path: str, seq_name: str, value: str, t: str) -> DataFrame:
-        s = _stamped_stream(spark, path)
-        start = window_start_of(F.col("event_time"), TEN_SECONDS)
-        s = s.withColumn("window_start", start).filter(
-            F.col("watermark").isNull() | (F.col("watermark") < max_ts_of(start + F.lit(TEN_SECONDS))))
-        return s.select(F.col("person").alias(f"{t}_person"), F.col("window_start").alias(f"{t}_window"),
-                        F.col("event_time").alias(f"{t}_time"), F.col("seq").alias(seq_name), value
-                        ).withWatermark(f"{t}_time", JOIN_STATE_DELAY)
-
-    left = side(inc, "incoming_seq", "incoming", "l")
-    right = side(gr, "grade_seq", "grade", "r")
-    pairs = left.join(right, (F.col("l_person") == F.col("r_person")) & (F.col("l_window") == F.col("r_window"))
-                      & (F.col("r_time") >= F.col("l_time") - F.lit(TEN_SECONDS))
-                      & (F.col("r_time") <= F.col("l_time") + F.lit(TEN_SECONDS)))
-    out = pairs.select(F.col("l_person").alias("person"), max_ts_of(F.col("l_window") + F.lit(TEN_SECONDS)).alias("max_ts"),
-                       "incoming_seq", "grade_seq", "incoming", "grade")
-    return _join_to_table(spark, out, run)
+    window_end = max_ts_of(window_start_of(F.col("event_time"), TEN_SECONDS) + F.lit(TEN_SECONDS))
+    on_time = F.col("watermark").isNull() | (F.col("watermark") < window_end)
+    pairs = _joined_streams(spark, folder, "window-join", on_time, TEN_SECONDS,
+                            lambda left, right: window_join(left, right, "person", "event_time", TEN_SECONDS))
+    return pairs.select("person", "max_ts", "incoming_seq", "grade_seq", "incoming", "grade")
 
 
 def streamed_interval_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Interval join (±2 s) of the incoming and grade streams per person.
 
-    A row is dropped when its time is behind its own side's marker
-    watermark.  The time-range condition lets Spark drop join state once
-    both engine watermarks have passed it.
+    A row is dropped when its time is behind its own side's marker watermark.
     """
-    run = work_folder(spark, "interval-join")
-    inc = _stamp_to_table(spark, read_table(spark, folder, "incoming_events"), run, "incoming")
-    gr = _stamp_to_table(spark, read_table(spark, folder, "grade_events"), run, "grade")
-
-    def side(path: str, seq_name: str, value: str, t: str) -> DataFrame:
-        s = _stamped_stream(spark, path)
-        s = s.filter(F.col("watermark").isNull() | (F.col("event_time") >= F.col("watermark")))
-        return s.select(F.col("person").alias(f"{t}_person"), F.col("event_time").alias(f"{t}_time"),
-                        F.col("seq").alias(seq_name), value).withWatermark(f"{t}_time", JOIN_STATE_DELAY)
-
-    left = side(inc, "incoming_seq", "incoming", "l")
-    right = side(gr, "grade_seq", "grade", "r")
-    pairs = left.join(right, (F.col("l_person") == F.col("r_person"))
-                      & (F.col("r_time") >= F.col("l_time") - F.lit(TWO_SECONDS))
-                      & (F.col("r_time") <= F.col("l_time") + F.lit(TWO_SECONDS)))
-    out = pairs.select(F.col("l_person").alias("person"), "incoming_seq", "grade_seq", "incoming", "grade",
-                       F.greatest("l_time", "r_time").alias("pair_time"))
-    return _join_to_table(spark, out, run)
+    on_time = F.col("watermark").isNull() | (F.col("event_time") >= F.col("watermark"))
+    pairs = _joined_streams(spark, folder, "interval-join", on_time, TWO_SECONDS,
+                            lambda left, right: interval_join(left, right, "person", "event_time", -TWO_SECONDS, TWO_SECONDS))
+    return pairs.select("person", "incoming_seq", "grade_seq", "incoming", "grade", "pair_time")
 
 
 STREAMED_WINDOW_PAIRS_SQL = """

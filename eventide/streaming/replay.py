@@ -4,8 +4,7 @@ A bounded table is fed to a streaming query in arrival order: the table is
 cut into ranges of its order column, each range is appended to a watched
 folder, and the query drains all available input before the next range
 arrives.  Every micro-batch therefore holds a later range than the one
-before, which is what stateful operators keyed by arrival order need.
-The query can be stopped and restarted from its checkpoint between ranges.
+before, which is what operators that carry values in arrival order need.
 """
 
 from __future__ import annotations
@@ -17,11 +16,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from eventide.operators.scan import choose_buckets
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+#: Rows that one micro-batch of a replayed table holds.
+ROWS_PER_CHUNK = 50_000_000
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -49,40 +50,23 @@ def replay(
     folder: str,
     *,
     chunks: int = 4,
-    restart_after: int | None = None,
+    rows_per_chunk: int = ROWS_PER_CHUNK,
 ) -> None:
     """Feed ``table`` to a streaming query in ``order``, chunk by chunk.
 
     ``start`` receives the streaming DataFrame over the watched folder and
-    returns a configured writer (with its own checkpoint location).  When
-    ``restart_after`` is set, the query is stopped after that many chunks
-    and started again from its checkpoint, as after a failure.
+    returns a configured writer (with its own checkpoint location).  A chunk
+    is written completely before the query runs, and the query ends when it
+    has read the chunk.  So however many files a chunk has, no micro-batch
+    sees a part of it, and every chunk resumes from the checkpoint.  There
+    are at least ``chunks`` of them, and enough to hold ``rows_per_chunk``
+    rows each when the order values are spread evenly.
     """
     source = os.path.join(folder, "source")
-    _mkdirs(spark, source)
-    buckets = choose_buckets(table, order, rows_per_bucket=1 << 62, min_buckets=chunks)
-    bucket = buckets.expr(order)
-    stream = spark.readStream.schema(table.schema).parquet(source)
-    query: StreamingQuery | None = None
-    try:
-        query = start(stream).start()
-        n = 0
-        for i in range(chunks + 1):
-            part = table.filter(bucket == F.lit(i)) if i < chunks else table.filter(bucket >= F.lit(i))
-            part.write.mode("append").parquet(source)
-            query.processAllAvailable()
-            n += 1
-            if restart_after is not None and n == restart_after:
-                query.stop()
-                query = start(spark.readStream.schema(table.schema).parquet(source)).start()
-        query.processAllAvailable()
-    finally:
-        if query is not None:
-            query.stop()
-
-
-def _mkdirs(spark: SparkSession, path: str) -> None:
-    """Create a folder on whatever file system ``path`` names."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+    buckets = choose_buckets(table, order, rows_per_chunk, chunks)
+    last = table.agg(F.max(order)).first()[0]
+    for begin in range(buckets.low, (buckets.low if last is None else int(last)) + 1, buckets.width):
+        part = table.filter((F.col(order) >= begin) & (F.col(order) < begin + buckets.width))
+        part.write.mode("append").parquet(source)
+        stream = spark.readStream.schema(table.schema).parquet(source)
+        start(stream).trigger(availableNow=True).start().awaitTermination()

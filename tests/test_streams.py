@@ -33,6 +33,25 @@ def test_stream_equals_batch(spark, job, sql, scale):
     assert_same(job(spark, folder), duck(folder), sql)
 
 
+@pytest.fixture(scope="module")
+def many_files(spark, tmp_path_factory):
+    """The small tables as 60 files each, in shuffled order."""
+    folder = tmp_path_factory.mktemp("files")
+    for name in ("incoming_events", "grade_events", "incoming_log", "kafka_records"):
+        table = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        table.repartition(60).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_stream_over_many_files_equals_batch(spark, many_files, job, sql):
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")
+    try:
+        assert_same(job(spark, many_files), duck(data_dir("sf0.001")), sql)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_native_windows_run(spark):
     out = streams.streamed_native_hourly_totals(spark, data_dir("sf0.001"))
     assert out.columns == ["person", "window_start", "window_end", "events", "total"]
