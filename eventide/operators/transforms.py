@@ -7,15 +7,17 @@ they pass through, so later keyed or windowed operators still work.
 
 from __future__ import annotations
 
-import concurrent.futures as _cf
-import math
+import queue
+import threading
 import time
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from eventide.functions.text import join_nullable_text, split_on_spaces
 
@@ -66,10 +68,21 @@ def label_of(value: Column) -> Column:
     return F.when(value.isNotNull(), F.array(value)).otherwise(F.array().cast("array<string>"))
 
 
-def write_by_label(split: DataFrame, path: str, labels: str = "labels", mode: str = "overwrite") -> None:
-    """Write one output per label in a single pass (``label=<value>`` folders)."""
-    (split.withColumn("label", F.explode(labels)).drop(labels)
-     .write.mode(mode).partitionBy("label").parquet(path))
+def write_by_label(split: DataFrame, path: str, labels: str = "labels") -> None:
+    """Write one output per label in a single pass; rows without a label are in none.
+
+    A label's folder is named by its hash, since labels may be long or empty.
+    The rows keep the label in the column ``label``.
+    """
+    labelled = split.withColumn("label", F.explode(labels)).drop(labels).withColumn("label_hash", F.xxhash64("label"))
+    # Few files for a small label, several for a large one.
+    labelled.hint("rebalance", "label_hash").write.mode("overwrite").partitionBy("label_hash").parquet(path)
+
+
+def read_label(spark: SparkSession, path: str, label: str) -> DataFrame:
+    """The output of one label, read from its folder alone."""
+    written = spark.read.parquet(path)
+    return written.filter((F.col("label_hash") == F.xxhash64(F.lit(label))) & (F.col("label") == label)).drop("label", "label_hash")
 
 
 def union_all(*inputs: DataFrame) -> DataFrame:
@@ -96,76 +109,79 @@ def with_event_time_millis(df: DataFrame, time: str = "event_time", out: str = "
     return df.withColumn(out, F.unix_millis(F.col(time)))
 
 
+def call_concurrently(fn: Callable[..., Any], calls: Sequence[tuple], *, timeout: float, concurrency: int) -> list[Any]:
+    """Results of ``fn(*call)`` for every call, in order, with at most ``concurrency`` running at once.
+
+    Raises what a call raises, and ``TimeoutError`` as soon as one call has
+    run for ``timeout`` seconds.  Calls that still run are then left behind
+    in their daemon threads.
+    """
+    waiting = iter(range(len(calls)))
+    results: list[Any] = [None] * len(calls)
+    running: dict[int, float] = {}
+    done: queue.SimpleQueue[Exception | None] = queue.SimpleQueue()
+    lock = threading.Lock()
+
+    def work() -> None:
+        while True:
+            with lock:
+                i = next(waiting, None)
+                if i is None:
+                    return
+                running[i] = time.monotonic()
+            failure = None
+            try:
+                results[i] = fn(*calls[i])
+            except Exception as error:
+                failure = error
+            with lock:
+                if time.monotonic() - running.pop(i) > timeout:
+                    failure = TimeoutError(f"a call took more than {timeout} s")
+            done.put(failure)
+
+    for _ in range(min(concurrency, len(calls))):
+        threading.Thread(target=work, daemon=True).start()
+    left = len(calls)
+    while left:
+        try:
+            failure = done.get(timeout=timeout / 10)
+        except queue.Empty:
+            with lock:
+                if any(time.monotonic() - began > timeout for began in running.values()):
+                    raise TimeoutError(f"a call took more than {timeout} s") from None
+            continue
+        if failure:
+            waiting = iter(())
+            raise failure
+        left -= 1
+    return results
+
+
 def async_map_ordered(
     df: DataFrame,
-    fn: Callable[[pd.DataFrame], pd.DataFrame],
-    schema: T.StructType,
+    fn: Callable[..., dict[str, Any]],
+    arguments: Sequence[str],
+    out: str,
+    result: T.StructType,
     *,
     timeout: float = 1.0,
     concurrency: int = 16,
-    chunk_rows: int = 512,
 ) -> DataFrame:
-    """Call ``fn`` concurrently on chunks of rows; results keep input order.
-
-    Each task cuts its rows into chunks of ``chunk_rows`` and runs up to
-    ``concurrency`` calls at once in a thread pool; results are emitted in
-    the order of the input rows.  A call that takes longer than ``timeout``
-    seconds fails the task (and, after Spark's retries, the job).  ``fn``
-    takes a pandas DataFrame of input rows (NULLs as ``None``/``pd.NA``) and
-    returns one with the columns of ``schema`` and one row per input row, in
-    the same order.  Use it for I/O-bound lookups against an external
+    """Add a struct column ``out`` with the answers of concurrent calls; rows keep their order.
+
+    ``fn`` takes the values of the ``arguments`` columns and returns a dict
+    with the fields of ``result``.  It is called once for each distinct
+    combination in a batch of rows, up to ``concurrency`` at a time.  A call
+    that takes longer than ``timeout`` seconds fails the task at once and,
+    after Spark's retries, the job.  Use it for lookups against an outside
     service; for anything Spark can compute itself, a join is faster.
     """
-    names = [f.name for f in schema.fields]
-    # Nullable integers would reach pandas as floats: send them as exact
-    # int64 values plus a NULL flag and rebuild nullable Int64 columns.
-    integral = {f.name: _PANDAS_INT[type(f.dataType)] for f in df.schema.fields if isinstance(f.dataType, _INTEGRAL)}
-    flagged = df.select(
-        *[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in integral else F.col(c) for c in df.columns],
-        *[F.col(c).isNull().alias(f"__null_{c}") for c in integral],
-    )
-    out_dtypes = {f.name: _PANDAS_INT[type(f.dataType)] for f in schema.fields if isinstance(f.dataType, _INTEGRAL)}
-    columns = list(df.columns)
-
-    def restore(batch: pd.DataFrame) -> pd.DataFrame:
-        out = {}
-        for c in columns:
-            if c in integral:
-                out[c] = pd.array(batch[c], dtype=integral[c])
-                out[c][batch[f"__null_{c}"].to_numpy()] = pd.NA
-            else:
-                out[c] = batch[c].astype(object).where(batch[c].notna(), None)
-        return pd.DataFrame(out, columns=columns)
-
-    def timed(chunk: pd.DataFrame) -> pd.DataFrame:
-        began = time.monotonic()
-        result = fn(chunk)
-        if time.monotonic() - began > timeout:
-            raise TimeoutError(f"call exceeded {timeout} s")
-        if len(result) != len(chunk):
-            raise ValueError("the function must return one row per input row")
-        return result
-
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with _cf.ThreadPoolExecutor(max_workers=concurrency) as pool:
-            for batch in batches:
-                rows = restore(batch)
-                chunks = [rows.iloc[i:i + chunk_rows].reset_index(drop=True) for i in range(0, len(rows), chunk_rows)]
-                futures = [pool.submit(timed, c) for c in chunks]
-                for fut in futures:
-                    try:
-                        res = fut.result(timeout=timeout)
-                    except _cf.TimeoutError as exc:
-                        raise TimeoutError(f"call exceeded {timeout} s") from exc
-                    yield pd.DataFrame({n: pd.array(res[n], dtype=out_dtypes.get(n, object)) for n in names},
-                                       columns=names)
-
-    return flagged.mapInPandas(run, schema)
-
-
-def _missing(v) -> bool:
-    return v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT
-
-
-_INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
-_PANDAS_INT = {T.LongType: "Int64", T.IntegerType: "Int32", T.ShortType: "Int16", T.ByteType: "Int8"}
+    answer_type = to_arrow_type(result)
+
+    def call(*columns: pa.Array) -> pa.Array:
+        rows = list(zip(*(column.to_pylist() for column in columns), strict=True))
+        distinct = list(dict.fromkeys(rows))
+        answers = dict(zip(distinct, call_concurrently(fn, distinct, timeout=timeout, concurrency=concurrency), strict=True))
+        return pa.array([answers[row] for row in rows], answer_type)
+
+    return df.withColumn(out, F.arrow_udf(call, result, F.ArrowUDFType.SCALAR).asNondeterministic()(*arguments))

@@ -139,7 +139,8 @@ def count_windows(
     # fire at k = m*slide with (b+1)*g <= k <= b*g + size.
     first_m = F.ceil(((F.col("__b") + 1) * g) / F.lit(slide)).cast("long")
     last_m = F.floor((F.col("__b") * g + size) / F.lit(slide)).cast("long")
-    spread = blocks.withColumn("__m", F.explode(F.sequence(first_m, last_m)))
+    # With slide > size some blocks lie between two windows.
+    spread = blocks.filter(first_m <= last_m).withColumn("__m", F.explode(F.sequence(first_m, last_m)))
     fired = spread.groupBy(*k, "__m").agg(
         F.sum("__n").alias("rows"),
         F.max("__last").alias("__last"),

@@ -18,6 +18,8 @@ from eventide.operators.watermarks import with_marker_watermark
 from eventide.sources.csv_table import register_csv_table, scan_filter
 from eventide.sources.events import event_rows, read_table
 from eventide.sources.kafka import encode_records
+from eventide.sources.sinks import write_outputs
+from eventide.streaming.replay import work_folder
 
 PUBLISH_TOPIC = "person-incoming-out"
 
@@ -81,9 +83,11 @@ def split_by_person(ev: DataFrame) -> DataFrame:
 
 
 def selected_person_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The sub-stream of events labelled with the person ``Tavrin``."""
+    """One output per person, and of these the events of ``Tavrin``."""
     ev = event_rows(read_table(spark, folder, "incoming_events")).select("seq", "event_time", "person", "incoming")
-    return tr.select_label(split_by_person(ev), SELECTED_PERSON)
+    path = work_folder(spark, "events-by-person")
+    tr.write_by_label(split_by_person(ev), path)
+    return tr.read_label(spark, path, SELECTED_PERSON)
 
 
 SELECTED_PERSON_SQL = """
@@ -240,13 +244,14 @@ def audit_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = read_table(spark, folder, "incoming_events")
     ev = event_rows(with_marker_watermark(raw))
-    return ev.select(
+    records = ev.select(
         F.lit("incoming").alias("label"),
         "seq",
         "event_time",
         F.when(F.col("event_time").isNotNull(), F.col("watermark")).alias("watermark"),
         F.to_json(F.struct("person", "incoming"), {"ignoreNullFields": "false"}).alias("value"),
     )
+    return write_outputs("audit", records=records)["records"]
 
 
 AUDIT_RECORDS_SQL = """

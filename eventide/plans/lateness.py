@@ -13,6 +13,7 @@ from eventide.operators import lateness as lt
 from eventide.operators.windows import duration_text, max_ts_of, window_aggregate
 from eventide.sources.eventlog import good_rows, parse_marked_lines
 from eventide.sources.events import read_table, stamped_events
+from eventide.sources.sinks import write_outputs
 
 HOUR = _dt.timedelta(hours=1)
 HALF_HOUR = _dt.timedelta(minutes=30)
@@ -25,39 +26,52 @@ def _stamped(spark: SparkSession, folder: str) -> DataFrame:
     return stamped_events(read_table(spark, folder, "incoming_events"))
 
 
-def hourly_totals_without_late(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly totals per person without rows that came after the window closed."""
-    kept = lt.accepted(_stamped(spark, folder), "event_time", HOUR)
+def _hourly_totals(stamped: DataFrame, lateness: _dt.timedelta = _dt.timedelta(0)) -> DataFrame:
+    kept = lt.accepted(stamped, "event_time", HOUR, lateness)
     out = window_aggregate(kept, "person", "event_time", HOUR,
                            {"events": ("count", F.lit(1)), "total": ("sum", F.col("incoming"))})
     return out.select("person", "window_start", "max_ts", "events", "total")
 
 
+def hourly_totals_without_late(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly totals per person without rows that came after the window closed."""
+    return _hourly_totals(_stamped(spark, folder))
+
+
 def hourly_refirings(spark: SparkSession, folder: str) -> DataFrame:
     """On-time firing plus one cumulative refiring per accepted late row."""
     return lt.refire_totals(_stamped(spark, folder), "person", "event_time", HOUR, LATENESS, "incoming")
 
 
 def rows_after_window_closed(spark: SparkSession, folder: str) -> DataFrame:
-    """The side output: rows that arrived after their hourly window closed."""
-    return lt.side_output(_stamped(spark, folder), "event_time", HOUR).select(*EVENT_COLUMNS)
+    """The side output: rows that arrived after their hourly window closed.
+
+    The window totals of all other rows are written beside it.
+    """
+    rows = _stamped(spark, folder)
+    late = lt.side_output(rows, "event_time", HOUR).select(*EVENT_COLUMNS)
+    return write_outputs("late-rows", window_totals=_hourly_totals(rows), late=late)["late"]
 
 
 def rows_after_grace(spark: SparkSession, folder: str) -> DataFrame:
-    """The side output with 30 minutes of allowed lateness."""
-    return lt.side_output(_stamped(spark, folder), "event_time", HOUR, LATENESS).select(*EVENT_COLUMNS)
+    """The same two outputs with 30 minutes of allowed lateness."""
+    rows = _stamped(spark, folder)
+    late = lt.side_output(rows, "event_time", HOUR, LATENESS).select(*EVENT_COLUMNS)
+    return write_outputs("late-rows", window_totals=_hourly_totals(rows, LATENESS), late=late)["late"]
 
 
 def sliding_totals_open_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding hourly totals (every 30 minutes) counting each row only in
-    those of its windows still open when it arrived."""
+    those of its windows still open when it arrived.  Rows all of whose
+    windows had closed are written beside them."""
     ev = _stamped(spark, folder)
     pairs = ev.select("*", F.window("event_time", duration_text(HOUR), duration_text(HALF_HOUR)).alias("__w"))
     pairs = pairs.withColumn("max_ts", max_ts_of(F.col("__w.end"))).filter(
         F.col("watermark").isNull() | (F.col("watermark") < F.col("max_ts")))
     out = pairs.groupBy("person", F.col("__w.start").alias("window_start"), "max_ts").agg(
         F.count(F.lit(1)).alias("events"), F.sum("incoming").alias("total"))
-    return out
+    late = rows_closed_in_all_sliding_windows(spark, folder)
+    return write_outputs("sliding-totals", window_totals=out, late=late)["window_totals"]
 
 
 def rows_closed_in_all_sliding_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,13 +105,15 @@ def hourly_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_hourly_firings(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly totals from raw event-log lines, with firings and late totals."""
+    """Hourly totals from raw event-log lines, with firings; rows that come too late are written beside them."""
     parsed = good_rows(parse_marked_lines(read_table(spark, folder, "incoming_log")))
     out = lt.firing_summary(parsed, "person", "event_time", HOUR, LATENESS, "incoming", seq="line_no")
-    return out.select(
+    totals = out.select(
         "person", "window_start", (F.col("window_start") + F.lit(HOUR)).alias("window_end"),
         F.col("total").cast("long").alias("total"), F.col("on_time_total").cast("long").alias("on_time_total"),
         "firings")
+    late = lt.side_output(parsed, "event_time", HOUR, LATENESS)
+    return write_outputs("log-windows", window_totals=totals, late=late)["window_totals"]
 
 
 def log_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:

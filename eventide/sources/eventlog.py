@@ -85,7 +85,7 @@ def parse_marked_lines(
     is_marker = text.startswith(MARKER_PREFIX)
     first = F.get(F.split(text, ",", 2), 0)
     has_comma = F.instr(text, ",") > 0
-    marker_time = F.when(is_marker, parse_local_datetime_utc(F.substring(first, len(MARKER_PREFIX) + 1, 1 << 30)))
+    marker_time = F.when(is_marker, parse_local_datetime_utc(F.substring(text, len(MARKER_PREFIX) + 1, 1 << 30)))
     staged = lines.select(
         file,
         line_no,
