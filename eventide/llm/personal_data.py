@@ -179,7 +179,8 @@ def train_spans(docs: DataFrame, *, sample_documents: int = SAMPLE_DOCUMENTS) ->
     """
     usable = docs.select("doc_id", "text").dropna()
     chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
-    found = with_candidates(usable.join(chosen.distinct(), "doc_id"), "plain", "wide").select(
+    sampled = usable.join(F.broadcast(chosen.distinct()), "doc_id")
+    found = with_candidates(sampled, "plain", "wide").select(
         "doc_id", "plain", F.explode_outer("wide").alias("found"))
     columns = format_features(F.col("found"))
     rows = found.select("doc_id", "found.start", overlaps(F.col("found"), F.col("plain")).alias("right"),
