@@ -157,7 +157,7 @@ def train_languages(docs: DataFrame, pieces: list[bytes], *, sample_rows: int =
     usable = docs.filter("text is not null and lang is not null and doc_id is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = usable.select("doc_id", "lang", F.row_number().over(order).alias("nth")).filter(F.col("nth") <= sample_rows)
-    sample = usable.select("doc_id", "text").join(chosen.select("doc_id", "lang"), "doc_id").select(
+    sample = usable.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id").select(
         "doc_id", "lang", F.encode("text", "UTF-8").alias("text")).collect()
     sample.sort(key=lambda row: (row.lang, row.doc_id))
     languages = sorted({row.lang for row in sample})
@@ -167,15 +167,17 @@ def train_languages(docs: DataFrame, pieces: list[bytes], *, sample_rows: int =
     vocabulary = np.zeros(len(pieces), [("hash", np.uint64), ("number", np.int32)])
     vocabulary["hash"], vocabulary["number"] = np.sort(hashes), np.argsort(hashes)
 
+    if not sample:
+        return LanguageModel([], vocabulary, np.zeros((len(pieces) + 1, 0)))
     text = TextBytes([bytes(row.text) for row in sample])
     words = text.runs(LETTERS)
     _, first, places = np.unique(words.hashes, return_index=True, return_inverse=True)
-    spoken = np.searchsorted(np.array(languages), np.array([row.lang for row in sample]))[words.owners()] if sample else places
+    spoken = np.searchsorted(np.array(languages), np.array([row.lang for row in sample]))[words.owners()]
     counts = np.bincount(places * len(languages) + spoken, minlength=len(first) * len(languages)).reshape(len(first), -1)
     lattice, owners = Lattice.of(text, words.starts[first], words.ends[first], vocabulary)
     chances = np.full((len(pieces) + 1, len(languages)), 1 / len(pieces))
     chances[-1] = 0
-    for _ in range(ROUNDS if languages else 0):
+    for _ in range(ROUNDS):
         uses = lattice.expected(chances, counts[owners])[:-1] + SMOOTHING
         chances[:-1] = uses / uses.sum(axis=0)
     return LanguageModel(languages, vocabulary, chances)
