@@ -1,9 +1,9 @@
-"""Stream joins bounded in event time, on tables.
+"""Joins of event tables by key and event time.
 
-All three are equi-joins on a key (a NULL key never matches) restricted in
-event time, so every plan has a plain equi-join key that spreads the work:
+The first three are equi-joins on a key (a NULL key never matches) restricted
+in event time, so every plan has a plain equi-join key that spreads the work:
 the window for the window join and co-group, and a time bucket for the
-interval join.
+interval join.  The as-of join has no limit in time and is a prefix scan.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.scan import prefix_aggregate
 from eventide.operators.windows import max_ts_of, micros, window_start_of
 
 
@@ -101,3 +102,22 @@ def cogroup_latest(
     return joined.withColumn(out, F.col("__latest.v")).drop("__latest").withColumn(
         "max_ts", max_ts_of(F.col("window_start") + F.lit(size))
     )
+
+
+def as_of_join(left: DataFrame, right: DataFrame, key: str, time: str, *, order: str, out: str) -> DataFrame:
+    """Each left row with the right row of its key that was in force at its time.
+
+    That is the right row with the latest ``time`` not after the left row's,
+    and of several such rows the one with the greatest ``order``.  It becomes
+    the struct ``out``, NULL when there is none.  A NULL key matches a NULL
+    key; filter the right side where it must not.  Both sides form one order
+    in time, scanned in buckets, so neither a hot key nor a long wait for the
+    next right row puts all rows in one task.
+    """
+    # At equal times right rows come first, so that they are already in force.
+    moment = F.unix_micros(F.col(time)) * 2
+    found = F.struct(F.col(time).alias("at"), F.col(order).alias("order"), F.struct(*right.columns).alias("row"))
+    rows = left.select(F.col(key).alias("key"), (moment + 1).alias("moment"), F.struct(*left.columns).alias("left")).unionByName(
+        right.select(F.col(key).alias("key"), moment.alias("moment"), found.alias("right")), allowMissingColumns=True)
+    latest = prefix_aggregate(rows, ["key"], "moment", {"latest": ("max", F.col("right"))})
+    return latest.filter(F.col("left").isNotNull()).select("left.*", F.col("latest.row").alias(out))

@@ -108,6 +108,13 @@ def refire_totals(
         .agg(F.sum(value).alias("total"))
     )
     late = c.filter(F.col("lateness") == LATE_ACCEPTED).select(*k, "window_start", "max_ts", seq, value)
+    return firings(on_time, late, k, value, seq=seq, buckets=buckets)
+
+
+def firings(on_time: DataFrame, late: DataFrame, keys, value: str, *, seq: str = "seq",
+            buckets: Buckets | None = None) -> DataFrame:
+    """The firings of ``refire_totals`` from the on-time ``total`` of each window and the accepted late rows."""
+    k = [keys] if isinstance(keys, str) else list(keys)
     late = prefix_aggregate(late, [*k, "window_start"], seq, {"__late_sum": ("sum", F.col(value))}, buckets=buckets)
     late, lk = null_safe_key_columns(late, [*k, "window_start"], "__rf")
     base, bk = null_safe_key_columns(on_time.withColumnRenamed("total", "__on_time"), [*k, "window_start"], "__rf")

@@ -166,13 +166,16 @@ def session_windows(
     gap: _dt.timedelta,
     aggs: AggSpec,
     *,
+    until: str | None = None,
     buckets: Buckets | None = None,
 ) -> DataFrame:
     """Sessions per key: a new one starts where event time pauses > ``gap``.
 
     Rows of a key are ordered by ``time``; a gap of exactly ``gap`` stays in
     the session.  Returns the keys, ``session_start`` (first time),
-    ``session_end`` (last time + gap) and the aggregates.
+    ``session_end`` (last time + gap) and the aggregates.  A row may itself
+    stand for a stretch of events, from ``time`` to the column ``until``; this
+    is how sessions found in parts of the data become whole ones.
 
     Rows are first pre-aggregated per (key, distinct time).  A prefix scan
     over those finds each time's predecessor, flags session starts, and a
@@ -181,10 +184,11 @@ def session_windows(
     """
     k = _keys(keys)
     per_time = df.groupBy(*k, F.col(time).alias("__t")).agg(
+        F.max(until or time).alias("__last"),
         *[_agg(kind, c).alias(name) for name, (kind, c) in aggs.items()]
     )
     buckets = buckets or choose_buckets(per_time, "__t")
-    prev = prefix_aggregate(per_time, k, "__t", {"__prev": ("max", F.col("__t"))}, inclusive=False,
+    prev = prefix_aggregate(per_time, k, "__t", {"__prev": ("max", F.col("__last"))}, inclusive=False,
                             buckets=buckets)
     flagged = prev.withColumn(
         "__start",
@@ -193,7 +197,7 @@ def session_windows(
     started = prefix_aggregate(flagged.drop("__prev"), k, "__t", {"session_start": ("max", F.col("__start"))},
                                buckets=buckets)
     out = started.groupBy(*k, "session_start").agg(
-        (F.max("__t") + F.lit(gap)).alias("session_end"),
+        (F.max("__last") + F.lit(gap)).alias("session_end"),
         *[_MERGE[kind](F.col(name)).alias(name) for name, (kind, _) in aggs.items()],
     )
     return out.select(*k, "session_start", "session_end", *aggs.keys())

@@ -51,6 +51,13 @@ def incoming_with_last_grade(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("incoming_seq", "person", "max_ts", "incoming", "grade")
 
 
+def grade_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Each incoming event with the grade that its person held at that moment, however old."""
+    left, right = _sides(spark, folder)
+    out = jn.as_of_join(left, right.filter(F.col("person").isNotNull()), "person", "event_time", order="grade_seq", out="held")
+    return out.select("incoming_seq", "person", "event_time", "incoming", "held.grade", F.col("held.event_time").alias("grade_time"))
+
+
 _SIDES_SQL = """
 inc AS (SELECT person, event_time, seq AS incoming_seq, incoming FROM incoming_events WHERE kind = 'event' AND event_time IS NOT NULL),
 gr AS (SELECT person, event_time, seq AS grade_seq, grade FROM grade_events WHERE kind = 'event' AND event_time IS NOT NULL)
@@ -90,3 +97,10 @@ SELECT incoming_seq, inc.person, make_timestamp(epoch_us(inc.event_time) // 1000
        incoming, last.grade
 FROM inc LEFT JOIN last ON inc.person = last.person AND epoch_us(inc.event_time) // 10000000 = last.w
 """
+
+GRADE_IN_FORCE_SQL = f"""
+WITH {_SIDES_SQL}
+SELECT i.incoming_seq, i.person, i.event_time, i.incoming, g.grade, g.event_time AS grade_time
+FROM inc i LEFT JOIN gr g ON g.person = i.person AND g.event_time <= i.event_time
+QUALIFY row_number() OVER (PARTITION BY i.incoming_seq ORDER BY g.event_time DESC NULLS LAST, g.grade_seq DESC) = 1
+"""

@@ -18,16 +18,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventide.functions.text import decode_utf8
 from eventide.functions.times import parse_local_datetime_utc
 from eventide.operators.joins import interval_join, window_join
-from eventide.operators.lateness import DISCARDED, lateness_class
-from eventide.operators.windows import duration_text, max_ts_of, window_start_of
+from eventide.operators.lateness import DISCARDED, LATE_ACCEPTED, ON_TIME, classify, firings, lateness_class
+from eventide.operators.windows import duration_text, max_ts_of, session_windows, window_start_of
 from eventide.sources.eventlog import parse_marked_lines
-from eventide.sources.events import read_table
+from eventide.sources.events import event_rows, read_table
 from eventide.sources.kafka import encode_records, first_field
 from eventide.sources.sinks import write_batch
 from eventide.streaming import carried
+from eventide.streaming.merged import MergedTable
 from eventide.streaming.replay import replay, work_folder
 
 HOUR = _dt.timedelta(hours=1)
+LATENESS = _dt.timedelta(minutes=30)
+SESSION_GAP = _dt.timedelta(minutes=10)
 CHUNKS = 4
 MARKER_COLUMNS = "seq bigint, source string, kind string, event_time timestamp"
 
@@ -168,6 +171,94 @@ def fanned_out_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return files.unionByName(topic)
 
 
+def streamed_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per person with a gap of 10 minutes, however late their events come.
+
+    Every micro-batch leaves the sessions among its own rows.  As a late row
+    can still join two of them, the end of the input merges all parts into
+    sessions in their final form.
+    """
+    run = work_folder(spark, "sessions")
+    parts_path = os.path.join(run, "parts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        timed = event_rows(batch).filter(F.col("event_time").isNotNull())
+        write_batch(session_windows(timed, "person", "event_time", SESSION_GAP, {
+            "events": ("count", F.lit(1)), "total": ("sum", F.col("incoming"))}), parts_path, batch_id)
+
+    replay(spark, read_table(spark, folder, "incoming_events"), "seq", _each_batch(run, write), run, chunks=CHUNKS)
+    parts = spark.read.parquet(parts_path).withColumn("last", F.col("session_end") - F.lit(SESSION_GAP))
+    return session_windows(parts, "person", "session_start", SESSION_GAP, {
+        "events": ("sum", F.col("events")), "total": ("sum", F.col("total"))}, until="last")
+
+
+def streamed_refirings(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly totals per person: a firing on time, then one for each late row within 30 minutes.
+
+    A row can be on time by its own source's watermark after a late row of
+    another source.  So on-time totals are merged and late rows kept until
+    the end of the input, which fires the windows.
+    """
+    run = work_folder(spark, "refirings")
+    late_path, window = os.path.join(run, "late"), ["person", "window_start", "max_ts"]
+    markers = carried.CarriedRows(spark, os.path.join(run, "markers"), MARKER_COLUMNS)
+    totals = MergedTable(spark, os.path.join(run, "on-time"), window, {"total": F.sum})
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = classify(carried.stamped(markers, batch, batch_id), "event_time", HOUR, LATENESS).persist()
+        totals.merge(rows.filter(F.col("lateness") == ON_TIME).select(*window, F.col("incoming").alias("total")), batch_id)
+        write_batch(rows.filter(F.col("lateness") == LATE_ACCEPTED).select(*window, "seq", "incoming"), late_path, batch_id)
+        rows.unpersist()
+
+    replay(spark, read_table(spark, folder, "incoming_events"), "seq", _each_batch(run, write), run, chunks=CHUNKS)
+    late = spark.read.parquet(late_path).drop("batch")
+    return firings(totals.read(), late, "person", "incoming").select("person", "window_start", "max_ts", "late_seq", "total")
+
+
+def streamed_results_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A table of hourly totals per person that every firing within 30 minutes of lateness updates."""
+    run = work_folder(spark, "results")
+    markers = carried.CarriedRows(spark, os.path.join(run, "markers"), MARKER_COLUMNS)
+    results = MergedTable(spark, os.path.join(run, "results"), ["person", "window_start", "max_ts"], {
+        "total": F.sum, "on_time": F.max, "late": F.sum, "last_seq": F.max})
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = classify(carried.stamped(markers, batch, batch_id), "event_time", HOUR, LATENESS)
+        results.merge(rows.filter(F.col("lateness") != DISCARDED).select(
+            "person", "window_start", "max_ts", F.col("incoming").alias("total"),
+            (F.col("lateness") == ON_TIME).cast("bigint").alias("on_time"),
+            (F.col("lateness") == LATE_ACCEPTED).cast("bigint").alias("late"), F.col("seq").alias("last_seq")), batch_id)
+
+    replay(spark, read_table(spark, folder, "incoming_events"), "seq", _each_batch(run, write), run, chunks=CHUNKS)
+    return results.read().select("person", "window_start", "max_ts", "total",
+                                 (F.col("on_time") + F.col("late")).alias("firings"), "last_seq")
+
+
+def streamed_history(spark: SparkSession, folder: str) -> DataFrame:
+    """A history table with each event once, however often and late it is sent again.
+
+    Copies agree in source, time, person and amount.  A row without a time
+    cannot be recognised again and is an event of its own.
+    """
+    run = work_folder(spark, "history")
+    history = MergedTable(spark, os.path.join(run, "history"), ["source", "event_time", "person", "incoming", "untimed"], {
+        "seq": F.min, "arrivals": F.sum, "last_seq": F.max})
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        history.merge(event_rows(batch).select(
+            "source", "event_time", "person", "incoming", F.when(F.col("event_time").isNull(), F.col("seq")).alias("untimed"),
+            "seq", F.lit(1).cast("bigint").alias("arrivals"), F.col("seq").alias("last_seq")), batch_id)
+
+    replay(spark, read_table(spark, folder, "incoming_events"), "seq", _each_batch(run, write), run, chunks=CHUNKS)
+    return history.read().select("seq", "source", "event_time", "person", "incoming", "arrivals", "last_seq")
+
+
+STREAMED_HISTORY_SQL = """
+SELECT min(seq) AS seq, source, event_time, person, incoming, count(*) AS arrivals, max(seq) AS last_seq
+FROM incoming_events WHERE kind = 'event'
+GROUP BY source, event_time, person, incoming, CASE WHEN event_time IS NULL THEN seq END
+"""
+
 STREAMED_RUNNING_TOTALS_SQL = """
 SELECT seq, person, CAST(sum(incoming) OVER (PARTITION BY person ORDER BY seq
        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_sum

@@ -1,0 +1,51 @@
+"""A table of aggregates that a stream keeps up to date."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Iterator, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventide.sources.sinks import write_batch
+
+
+def run_ends(first: int, end: int) -> Iterator[int]:
+    """The batches whose runs together hold the batches ``first`` to ``end - 1``."""
+    while end > first:
+        yield end - 1
+        end -= end & -end
+
+
+class MergedTable:
+    """One row per key, merged from the rows of all micro-batches.
+
+    A micro-batch writes a run of merged rows.  Like a carry in a binary
+    counter, every second run takes in the run before it, every fourth the
+    three before it, and so on.  So a row is rewritten a logarithmic number
+    of times, not with every batch, and a reader merges few runs.  Runs are
+    never changed afterwards: a batch that runs again after a failure finds
+    the same earlier runs and replaces only its own.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], merges: Mapping[str, Callable[[str], Column]]):
+        self.spark, self.path, self.keys, self.merges = spark, path, list(keys), merges
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[merge(name).alias(name) for name, merge in self.merges.items()])
+
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge the rows of a micro-batch into the table."""
+        end = batch_id + 1
+        earlier = [os.path.join(self.path, f"batch={run}") for run in run_ends(end - (end & -end), batch_id)]
+        if earlier:
+            rows = rows.unionByName(self.spark.read.parquet(*earlier))
+        write_batch(self._merged(rows), self.path, batch_id)
+
+    def read(self) -> DataFrame:
+        """The table as of the last micro-batch."""
+        runs = self.spark.read.parquet(self.path)
+        # Empty runs at the end are not seen here, and have nothing to add.
+        last = runs.agg(F.max("batch")).first()[0]
+        return self._merged(runs.filter(F.col("batch").isin(list(run_ends(0, 0 if last is None else last + 1)))))

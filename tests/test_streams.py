@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventide.plans import ingest, joins, streams
+from eventide.plans import ingest, joins, lateness, streams, windows
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -15,6 +15,10 @@ CASES = [
     (streams.round_trip_through_topic, streams.ROUND_TRIP_THROUGH_TOPIC_SQL),
     (streams.streamed_window_pairs, streams.STREAMED_WINDOW_PAIRS_SQL),
     (streams.streamed_interval_pairs, joins.PERSON_INTERVAL_PAIRS_SQL),
+    (streams.streamed_sessions, windows.PERSON_SESSION_TOTALS_SQL),
+    (streams.streamed_refirings, lateness.HOURLY_REFIRINGS_SQL),
+    (streams.streamed_results_table, lateness.HOURLY_RESULTS_TABLE_SQL),
+    (streams.streamed_history, streams.STREAMED_HISTORY_SQL),
 ]
 
 
