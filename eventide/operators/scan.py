@@ -8,7 +8,7 @@ one task, and a keyless order puts all of it there.
 
 ``prefix_aggregate`` computes the same values in two levels:
 
-1. the order column is cut into equal-width *buckets*; each (key, bucket)
+1. the order column is cut into *buckets* of similar row counts; each (key, bucket)
    is totalled with a normal partial + final aggregate;
 2. the small (key, bucket) table is scanned per key to get the *carry*, the
    total of all earlier buckets;
@@ -45,15 +45,36 @@ _ORD = "__scan_ord"
 _BUCKET = "__scan_bucket"
 
 
+# Shares of the rows at which the bucket width may change.  They are dense at
+# both ends, where a few outlying values can take up most of the range.
+WIDTH_CHANGES = (0.001, 0.01, 0.1, 0.5, 0.9, 0.99, 0.999)
+
+
 @dataclass(frozen=True)
 class Buckets:
-    """Equal-width buckets over an integral order value."""
+    """Buckets over an integral order value.
+
+    They are ``width`` wide from ``low`` on, and each (start, width) of
+    ``changes`` sets another width from its start on.
+    """
 
     low: int
     width: int
+    changes: tuple[tuple[int, int], ...] = ()
 
     def expr(self, ord_col: str) -> Column:
-        return F.expr(f"({ord_col} - CAST({self.low} AS BIGINT)) div CAST({self.width} AS BIGINT)")
+        """The number of a value's bucket, which never falls as the value grows."""
+        start, width, first = self.low, self.width, 0
+        bucket = _numbered(ord_col, start, width, first)
+        for change, next_width in self.changes:
+            first += (change - 1 - start) // width + 1
+            start, width = change, next_width
+            bucket = F.when(F.col(ord_col) >= start, _numbered(ord_col, start, width, first)).otherwise(bucket)
+        return bucket
+
+
+def _numbered(ord_col: str, start: int, width: int, first: int) -> Column:
+    return F.expr(f"({ord_col} - CAST({start} AS BIGINT)) div CAST({width} AS BIGINT) + CAST({first} AS BIGINT)")
 
 
 def order_value(c: Column, dtype: T.DataType) -> Column:
@@ -72,24 +93,34 @@ def choose_buckets(
     order_col: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     min_buckets: int | None = None,
+    width_changes: Sequence[float] = WIDTH_CHANGES,
 ) -> Buckets:
-    """Pick a bucket width from the order column's range and the row count.
+    """Pick bucket widths from the order column's range, quantiles and row count.
 
-    One small aggregate (min, max, count of the order column) runs here.
-    There are at least ``min_buckets`` buckets (default: the cluster's
-    default parallelism) and enough that a bucket holds about
-    ``rows_per_bucket`` rows when the order values are spread evenly.
+    One aggregate over the order column runs here.  There are at least
+    ``min_buckets`` buckets (default: the cluster's default parallelism) and
+    enough that a bucket holds about ``rows_per_bucket`` rows when the order
+    values are spread evenly between the quantiles ``width_changes``.
     """
     dtype = df.schema[order_col].dataType
     v = order_value(F.col(order_col), dtype)
-    row = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(v).alias("n")).first()
+    cuts = [F.percentile_approx(v, list(width_changes)).alias("cuts")] if width_changes else []
+    row = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(v).alias("n"), *cuts).first()
     if row is None or row["n"] == 0:
         return Buckets(0, 1)
     if min_buckets is None:
         min_buckets = max(1, df.sparkSession.sparkContext.defaultParallelism)
     n_buckets = max(min_buckets, math.ceil(row["n"] / rows_per_bucket))
-    span = row["hi"] - row["lo"] + 1
-    return Buckets(int(row["lo"]), max(1, math.ceil(span / n_buckets)))
+    # Where each width begins, and the share of the rows before it.
+    starts = {row["lo"]: 0.0}
+    for share, cut in zip(width_changes, row["cuts"] if cuts else (), strict=True):
+        starts.setdefault(cut, share)
+    ends = [*list(starts.items())[1:], (row["hi"] + 1, 1.0)]
+    widths = [
+        (start, -(-(end - start) // math.ceil(n_buckets * (end_share - share))))
+        for (start, share), (end, end_share) in zip(starts.items(), ends, strict=True)
+    ]
+    return Buckets(*widths[0], tuple(widths[1:]))
 
 
 def null_safe_key_columns(df: DataFrame, keys: Sequence[str], prefix: str) -> tuple[DataFrame, list[str]]:

@@ -63,7 +63,7 @@ def replay(
     rows each when the order values are spread evenly.
     """
     source = os.path.join(folder, "source")
-    buckets = choose_buckets(table, order, rows_per_chunk, chunks)
+    buckets = choose_buckets(table, order, rows_per_chunk, chunks, width_changes=())
     last = table.agg(F.max(order)).first()[0]
     for begin in range(buckets.low, (buckets.low if last is None else int(last)) + 1, buckets.width):
         part = table.filter((F.col(order) >= begin) & (F.col(order) < begin + buckets.width))
