@@ -1,14 +1,17 @@
-"""Licence notices in documents, by digests of their canonical wording.
+"""Licence notices and whole licences in documents, by digests of their canonical wording.
 
 Canonical text is lower-case, has one spelling for words with several, no
 punctuation, and no copyright lines, which differ between users of the same
-licence.  A document's lines, paragraphs and whole text are hashed and joined
-to the digests of known notices, so a notice counts only if it is the entire
-passage.
+licence.  A document's lines, paragraphs, short runs of paragraphs and whole
+text are hashed and joined to the digests of known notices, so a notice counts
+only if it is the entire passage.  The full texts and the usual file headers
+of common licences lie in ``license_texts``, named by licence.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,60 +34,98 @@ NOTICES = (
     ("proprietary", "All rights reserved."),
 )
 
-#: Spellings that mean the same, as patterns over lower-case text without punctuation.
+#: Spellings that mean the same, as patterns over lower-case text without punctuation.  A line may break at any space.
 SPELLINGS = (
     (r"\blicenc(e|es|ed|ing)\b", "licens$1"),
-    (r"\bsub licens", "sublicens"),
-    (r"\bcreative commons attribution noncommercial\b", "cc by nc"),
-    (r"\bcreative commons attribution\b", "cc by"),
-    (r"\bgnu gpl\b", "gnu general public license"),
-    (r"\b(v|ver) ?(?=[0-9])", "version "),
+    (r"\bsub\slicens", "sublicens"),
+    (r"\bcreative\scommons\sattribution\snoncommercial\b", "cc by nc"),
+    (r"\bcreative\scommons\sattribution\b", "cc by"),
+    (r"\bgnu\sgpl\b", "gnu general public license"),
+    (r"\b(v|ver)\s?(?=[0-9])", "version "),
+    (r"\bhttps\b", "http"),
+    # Titles, numbers of clauses and names of holders differ between copies of the same short licence.
+    (r"(?m)^(the )?(mit|isc|((new|modified|revised|simplified) )?bsd( [23] clause)?( new or revised| simplified)?) license( mit| isc)?$", ""),
+    (r"(?m)^boost software license version 1 0( august 17th 2003)?$", ""),
+    (r"(?m)^[0-9] (?=redistributions\s(of|in)\s|neither\sthe\sname)", ""),
+    (r"(?s)\bneither\sthe\snames?\sof\s.{1,200}?\scontributors\smay\b", "neither name may"),
+    (r"(?s)\bthis\ssoftware\sis\sprovided\sby\s.{1,200}?\sas\sis\b", "this software is provided as is"),
+    (r"(?s)\bin\sno\sevent\sshall\s.{1,200}?\sbe\sliable\b", "in no event shall anyone be liable"),
+    # Before a grant, these words belong to the copyright line.
+    (r"\ball\srights\sreserved\s+(?=redistribution\sand\suse\s|permission\s(is|to)\s)", ""),
+    # The foundation has moved, and the advice after the terms is often left out.
+    (r"\b(51\sfranklin|59\stemple|675\smass)\s[\p{L}\p{N}\s]{1,80}?\busa\b", ""),
+    (r"(?s)\bend of terms and conditions\s+(appendix )?how to apply .*?"
+     r"(limitations\sunder\sthe\slicense|why\snot\slgpl\shtml|instead\sof\sthis\slicense|that\ss\sall\sthere\sis\sto\sit)\b",
+     "end of terms and conditions"),
 )
-#: A line that only names a copyright holder.
-COPYRIGHT_LINES = r"(?m)^[^\p{L}\p{N}\n(©]*(copyright\b|\(c\)|©).*$"
+#: Words that occur in every text for which the spellings matter.
+NAMES_LICENSE = "licen|creative commons|gnu|redistribution and use|permission to use"
+#: A line that only names a copyright holder, not one of a sentence on copyright or of a list's item (c).
+COPYRIGHT_LINES = (
+    r"(?m)^[^\p{L}\p{N}\n(©]*(copyright\b(?!\W+(and|are|also|disclaimer|doctrines|holders?|if|interests?|laws?|license|line|notices?|on|or"
+    r"|owners?|ownership|patent|permission|resulting|statement|the|those|treaty)\b)|\(c\)(?!\W+(representations|the|under|you)\b)|©).*$")
+#: Licences and headers of up to so many paragraphs are also found inside longer texts.
+RUN_PARAGRAPHS = 6
+
+
+def known_notices() -> tuple[tuple[str, str], ...]:
+    """The short notices, and the texts and file headers in ``license_texts``."""
+    files = sorted((resources.files(__package__) / "license_texts").iterdir(), key=lambda file: file.name)
+    return NOTICES + tuple(
+        (file.name.removesuffix(".txt").removesuffix(".header"), file.read_text("utf-8")) for file in files if file.name.endswith(".txt"))
 
 
 def with_passages(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``units``, its canonical lines, its paragraphs of several lines, and the whole.
+    """Replace ``text`` by ``units``: its canonical lines, paragraphs of several lines, runs of paragraphs, and last the whole.
 
     Each step is a projection of its own, so that none is computed twice.
     """
     keys = [column for column in texts.columns if column != "text"]
     worded = F.regexp_replace(F.regexp_replace(F.lower("text"), COPYRIGHT_LINES, ""), r"[^\p{L}\p{N}\n]+", " ")
     plain = texts.select(*keys, worded.alias("text"))
-    spelled = F.col("text")
+    # Only texts that may name a licence need the slower rules and the runs.
+    plain = plain.select(*keys, "text", F.col("text").rlike(NAMES_LICENSE).alias("named"))
+    spelled = F.trim(F.regexp_replace("text", " ?\n ?", "\n"))
     for pattern, replacement in SPELLINGS:
         spelled = F.regexp_replace(spelled, pattern, replacement)
-    # Only texts that may name a licence need the slower rules.
-    plain = plain.select(*keys, F.when(F.col("text").rlike("licen|creative commons|gnu"), spelled).otherwise(F.col("text")).alias("text"))
-    lines = plain.select(*keys, F.transform(F.split("text", "\n"), lambda line: F.trim(line)).alias("lines"))
-    blocks = lines.select(*keys, "lines", F.split(F.array_join("lines", "\n"), "\n\n+").alias("blocks"))
-    longer = F.filter("blocks", lambda block: F.trim(block, F.lit("\n")).contains("\n"))
-    whole = F.when(F.size("blocks") > 1, F.array(F.array_join("blocks", "\n"))).otherwise(F.array().cast("array<string>"))
-    merged = F.transform(F.concat(longer, whole), lambda unit: F.trim(F.regexp_replace(unit, "\n+", " ")))
-    return blocks.select(*keys, F.filter(F.concat("lines", merged), lambda unit: unit != "").alias("units"))
+    plain = plain.select(*keys, "named", F.when(F.col("named"), spelled).otherwise(F.col("text")).alias("text"))
+    lines = plain.select(*keys, "named", F.transform(F.split("text", "\n"), lambda line: F.trim(line)).alias("lines"))
+    blocks = lines.select(*keys, "named", "lines", F.filter(F.transform(
+        F.split(F.array_join("lines", "\n"), "\n\n+"), lambda block: F.trim(block, F.lit("\n"))), lambda block: block != "").alias("blocks"))
+    n = F.size("blocks")
+    none = F.array().cast("array<string>")
+    longer = F.filter("blocks", lambda block: block.contains("\n"))
+    runs = F.when(F.col("named") & (n > 2), F.flatten(F.transform(
+        F.sequence(F.lit(2), F.least(F.lit(RUN_PARAGRAPHS), n - 1)),
+        lambda size: F.transform(F.sequence(F.lit(1), n - size + 1), lambda first: F.array_join(F.slice("blocks", first, size), "\n"))))).otherwise(none)
+    whole = F.when(n > 1, F.array(F.array_join("blocks", "\n"))).otherwise(none)
+    merged = F.transform(F.concat(longer, runs, whole), lambda unit: F.regexp_replace(unit, r"\s+", " "))
+    return blocks.select(*keys, F.concat(F.filter("lines", lambda line: line != ""), merged).alias("units"))
 
 
-def known_digests(spark: SparkSession, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
+def known_digests(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> DataFrame:
     """Digest and name of each notice, computed like those of documents."""
     rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in notices])
     listed = spark.range(1).select(F.inline(rows))
     # The whole notice comes last among its passages.
-    return with_passages(listed).select(F.sha2(F.element_at("units", -1), 256).alias("digest"), "license").distinct()
+    digest = F.sha2(F.element_at("units", -1), 256)
+    # Never NULL: a join's test for NULL would be moved below the projections, and repeat all of their work.
+    return with_passages(listed).select(F.coalesce(digest, F.lit("")).alias("digest"), "license").distinct()
 
 
-def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
     """One row for each document and licence: how many of its passages are that licence's notice.
 
     ``whole_text`` tells whether the document is nothing but the notice.
+    ``notices`` are names and texts, by default all of ``known_notices``.
     Documents without a known notice, empty and NULL texts have no row; rows
     that share a ``doc_id`` are counted together.
     """
     units = with_passages(docs.select("doc_id", "text"))
     # An outer explode: Spark would otherwise filter on the array first, and so compute it twice.
-    digests = units.select("doc_id", (F.size("units") == 1).alias("alone"), F.explode_outer("units").alias("unit")).select(
-        "doc_id", "alone", F.sha2("unit", 256).alias("digest"))
-    # The digests are those of the given notices, a list held in code.
-    known = F.broadcast(known_digests(docs.sparkSession, notices))
+    digests = units.select("doc_id", F.size("units").alias("n"), F.posexplode_outer("units").alias("at", "unit")).select(
+        "doc_id", (F.col("at") == F.col("n") - 1).alias("alone"), F.sha2("unit", 256).alias("digest"))
+    # The digests are those of the given notices, a list of bounded length.
+    known = F.broadcast(known_digests(docs.sparkSession, known_notices() if notices is None else notices))
     return digests.join(known, "digest").groupBy("doc_id", "license").agg(
         F.count("*").alias("n_passages"), F.bool_or("alone").alias("whole_text"))
