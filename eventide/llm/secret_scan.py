@@ -30,10 +30,13 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 MIN_VALUE = 6
 
+_HEX_OF_ANY_CASE = re.compile(r"[0-9A-Fa-f]{24,}")
 _BASE64_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
 _ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END")
 _WEB_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]{16,})")
 _SSH_START = b"openssh-key-v1\0"
+#: Object ids of encryption by a password begin so: PKCS #5 and PKCS #12.
+_PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 FINDINGS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _FINDINGS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -70,9 +73,12 @@ def der_fields(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_der_key(data: bytes) -> bool:
-    """A private key: RSA or DSA integers, an elliptic-curve secret, or either in a PKCS #8 wrapper."""
+    """A private key: RSA or DSA integers, an elliptic-curve secret, or either in a PKCS #8 wrapper, open or encrypted."""
     outer = der_fields(data) if data[:1] == b"\x30" else None
     fields = der_fields(outer[0][1]) if outer and len(outer) == 1 else None
+    if fields and [tag for tag, _ in fields] == [0x30, 4]:
+        scheme = der_fields(fields[0][1])
+        return bool(scheme) and scheme[0][0] == 6 and scheme[0][1].startswith(_PASSWORD_SCHEMES)
     if not fields or fields[0][0] != 2 or fields[0][1] not in (b"\x00", b"\x01"):
         return False
     tags = [tag for tag, _ in fields]
@@ -121,10 +127,13 @@ def _findings(text: str) -> Iterator[tuple[str, int, int]]:
     if "AKIA" in text:
         for match in ACCESS_KEY.finditer(text):
             yield "access", *match.span()
-    for match in HEX_RUN.finditer(text):
-        yield "hex", *match.span()
-        if len(match[0]) % 2 == 0 and (kind := _key_kind(bytes.fromhex(match[0]))):
-            yield kind, *match.span()
+    for run in _HEX_OF_ANY_CASE.finditer(text):
+        lower = list(HEX_RUN.finditer(text, *run.span()))
+        for match in lower:
+            yield "hex", *match.span()
+        for match in (run, *lower):
+            if len(match[0]) % 2 == 0 and (kind := _key_kind(bytes.fromhex(match[0]))):
+                yield kind, *match.span()
     for match in _BASE64_RUN.finditer(text):
         if kind := _key_kind(_decoded(match[0])):
             yield kind, *match.span()
