@@ -3,9 +3,10 @@
 Patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers; these findings always stay.  Two wider generators propose number
 groups and address-like text.  Boosted trees judge each proposal by its
-format and the words before it.  They learn from proposals that do or do not
-coincide with a plain finding, and a threshold set on held-out proposals
-selects the ones to add.
+format and the words before it.  They learn from proposals that coincide with
+a plain finding and from those that are provably something else, such as dates,
+versions and prices.  All others are unlabelled: they may be what the patterns
+miss.  A threshold set on held-out proposals selects the ones to add.
 
 Searching, judging and redacting are expressions on the text column: the
 trees become conditional expressions, so no row leaves the JVM.
@@ -40,6 +41,16 @@ HINTS = {EMAIL: "@", IP: r"[0-9]\.[0-9]", ADDRESS: r"@|[(\[]at[)\]]"}
 CONTEXT = r"(?i)(phone|tel|call|fax|mobile|mail|contact|card|account|address|ssn|passport)\W*$"
 CONTEXT_CHARACTERS = 24
 
+#: Number groups that are dates, with or without an hour.
+DATE = (r"^(?:(?:19|20)[0-9]{2}([.-])(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12][0-9]|3[01])"
+        r"|(?:0?[1-9]|[12][0-9]|3[01])([.-])(?:0?[1-9]|[12][0-9]|3[01])\2(?:19|20)[0-9]{2})(?: [0-9]{1,2})?$")
+#: What stands before a version, an amount of money, and the digits at the end of a longer hexadecimal string.
+BEFORE_VERSION = r"(?i)(?:^|[^\p{L}])(?:v|version|release|build)[ .:]{0,2}$"
+BEFORE_PRICE = r"(?:\p{Sc}|(?:^|[^\p{L}])(?:USD|EUR|GBP|CHF|JPY)) ?$"
+BEFORE_HEX_END = r"[0-9][0-9a-f]*[a-f]$"
+#: An amount with thousands and cents, and a quantity at a price.
+AMOUNT = r"^[0-9]{1,3}(?: [0-9]{3})+\.[0-9]{2}$|^[0-9.]+ @ ?[0-9.]+$"
+
 #: Documents that the trees are fitted on, at most.
 SAMPLE_DOCUMENTS = 20_000
 ROUNDS = 20
@@ -91,7 +102,8 @@ def format_features(found: Column) -> dict[str, Column]:
     plain = digits(value)
     return {
         "is_address": (found.order == KINDS.index("address")).cast("double"),
-        "length": F.length(value).cast("double"),
+        # Without the plus sign, which the phone pattern needs and other notations lack.
+        "length": F.length(F.regexp_replace(value, r"^\+", "")).cast("double"),
         "n_digits": F.length(plain).cast("double"),
         "n_separators": F.length(F.regexp_replace(value, r"[^ ().-]", "")).cast("double"),
         "n_dots": F.length(F.regexp_replace(value, r"[^.]", "")).cast("double"),
@@ -102,6 +114,18 @@ def format_features(found: Column) -> dict[str, Column]:
     }
 
 
+def is_something_else(found: Column) -> Column:
+    """Whether a proposal is provably no personal data.
+
+    That is a date, a version, a price, the end of a hexadecimal string, or a
+    number that is too long for a phone and is no card.
+    """
+    value, before = found.value, found.before
+    no_card = value.rlike("^[0-9]{16,}$") & ~((F.length(value) <= 19) & F.call_function("luhn_check", digits(value)))
+    return (value.rlike(DATE) | value.rlike(AMOUNT) | (value.rlike(r"^[0-9]+(\.[0-9]+)+$") & before.rlike(BEFORE_VERSION))
+            | (value.rlike("^[0-9]") & (before.rlike(BEFORE_PRICE) | before.rlike(BEFORE_HEX_END))) | no_card)
+
+
 def overlaps(found: Column, others: Column) -> Column:
     return F.exists(others, lambda other: (other.start < found.end) & (found.start < other.end))
 
@@ -173,9 +197,10 @@ def tree_values(node: Node, features: dict[str, np.ndarray], n: int) -> np.ndarr
 def train_spans(docs: DataFrame, *, sample_documents: int = SAMPLE_DOCUMENTS) -> SpanModel:
     """Fit trees to the proposals of at most ``sample_documents`` documents, chosen by a hash of their ids.
 
-    A proposal is right if it overlaps a valid plain finding.  Every fourth
-    is held out to set the threshold.  When no threshold is precise enough,
-    or all proposals are alike, nothing is added to the plain findings.
+    A proposal is right if it overlaps a valid plain finding, and wrong if it
+    is provably something else.  Others are left out.  Every fourth is held
+    out to set the threshold.  When no threshold is precise enough, or all
+    labels are alike, nothing is added to the plain findings.
     """
     usable = docs.select("doc_id", "text").dropna()
     chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
@@ -183,9 +208,10 @@ def train_spans(docs: DataFrame, *, sample_documents: int = SAMPLE_DOCUMENTS) ->
     found = with_candidates(sampled, "plain", "wide").select(
         "doc_id", "plain", F.explode_outer("wide").alias("found"))
     columns = format_features(F.col("found"))
-    rows = found.select("doc_id", "found.start", overlaps(F.col("found"), F.col("plain")).alias("right"),
+    label = F.when(overlaps(F.col("found"), F.col("plain")), True).when(is_something_else(F.col("found")), False)
+    rows = found.select("doc_id", "found.start", label.alias("right"),
                         *[column.alias(name) for name, column in columns.items()]).collect()
-    rows = sorted((row for row in rows if row.start is not None), key=lambda row: (row.doc_id, row.start, row.length))
+    rows = sorted((row for row in rows if row.right is not None), key=lambda row: (row.doc_id, row.start, row.length))
     right = np.array([row.right for row in rows], bool)
     features = {name: np.array([row[name] for row in rows], float) for name in columns}
     held = np.arange(len(rows)) % 4 == 3
@@ -210,11 +236,11 @@ def with_findings(docs: DataFrame, model: SpanModel, plain: str, added: str) ->
     """Add two arrays of findings (start, order, end, value, before), each sorted by start and kind.
 
     ``plain`` holds the valid pattern findings and ``added`` the accepted
-    proposals that overlap none of them.  ``order`` is the place of the kind
+    proposals that overlap none of them and may be personal data.  ``order`` is the place of the kind
     in ``KINDS``.  NULL texts have no findings.
     """
     found = with_candidates(docs, plain, added)
-    new = F.filter(added, lambda item: ~overlaps(item, F.col(plain)) & model.accepts(item))
+    new = F.filter(added, lambda item: ~overlaps(item, F.col(plain)) & ~is_something_else(item) & model.accepts(item))
     return found.withColumns({plain: F.array_sort(plain), added: F.array_sort(new)})
 
 
