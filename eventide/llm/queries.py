@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (
-    decontamination, languages, license_scan, near_duplicates, packing, personal_data, quality, secret_scan, token_files, toxicity,
+    decontamination, filter_audit, languages, license_scan, middle_filling, near_duplicates, packing, personal_data, quality,
+    secret_scan, token_files, toxicity, vantage_trees,
 )
 from eventide.streaming.replay import work_folder
 
@@ -118,3 +119,36 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *[_count(F.col("plain"), i).alias(f"n_{kinds[i]}") for i in range(4)],
         F.sha2(_span_list(F.col("plain"), kinds), 256).alias("base_sha256"), _span_list(every, kinds).alias("spans"))
+
+
+def middle_moved_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle moved behind its end, as checksums of the result and of the text rebuilt from it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    moved = middle_filling.move_middles(docs).select("doc_id", "moved.*")
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(middle_filling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from each source, in every order.
+
+    A: under 200 words.  B: under half of the words are distinct.  C: over 2%
+    capital letters.  D: a markup-like symbol.  E: the text of a smaller id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    filters = {
+        "A": F.size(words) < 200,
+        "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")) > 2 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    return filter_audit.audit_filters(
+        _table(spark, folder, "documents"), filters, "E", part=F.coalesce("source", F.lit("")), labels=_table(spark, folder, "labels"),
+        losses={"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1})
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all others."""
+    return vantage_trees.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
