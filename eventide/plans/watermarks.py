@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.times import EPOCH_START
 from eventide.operators import watermarks as wmk
-from eventide.operators.scan import prefix_aggregate
-from eventide.sources.events import MARKER, event_rows, read_table, with_marker_watermark
+from eventide.operators.lateness import with_tumbling_window
+from eventide.sources.events import event_rows, read_table, with_marker_watermark
+
+HOUR = _dt.timedelta(hours=1)
 
 
 def repaired_event_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,49 +78,16 @@ FROM incoming_events WHERE kind = 'event'
 """
 
 
-def _input_watermark(table: DataFrame, name: str) -> DataFrame:
-    """The watermark of one input after each of its markers.
-
-    It is the least of its sources' watermarks, NULL while any source
-    (present anywhere in the input) has none.  Sources are the input's
-    collectors, a short list read once; each becomes one running maximum of
-    a single prefix scan over the input's markers in arrival order.
-    """
-    sources = [r[0] for r in table.select("source").distinct().collect()]
-    markers = table.filter(F.col("kind") == MARKER).select("seq", "source", "event_time")
-    specs = {f"__r{i}": ("max", F.when(F.col("source") == s, F.col("event_time"))) for i, s in enumerate(sources)}
-    scanned = prefix_aggregate(markers, [], "seq", specs)
-    cols = [F.col(c) for c in specs]
-    every = F.lit(True)
-    for c in cols:
-        every = every & c.isNotNull()
-    value = F.when(every, F.least(*cols) if len(cols) > 1 else cols[0]) if cols else F.lit(None).cast("timestamp")
-    return scanned.select("seq", value.alias(name))
-
-
 def merged_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     """The watermark of the incoming and grade inputs merged: the lesser one.
 
-    Both inputs' watermarks are step functions of the shared arrival order.
-    They are computed at each marker, then carried to every event row by a
-    prefix scan over both inputs together; markers sort after events with
-    the same ``seq`` so that only strictly earlier markers count.
+    An input's watermark is the least of its sources', so the merged one is
+    the least over all sources of both.
     """
-    inc = read_table(spark, folder, "incoming_events")
-    gr = read_table(spark, folder, "grade_events")
-    w_inc = _input_watermark(inc, "__w_inc").select(
-        F.lit(None).cast("string").alias("origin"), "seq", "__w_inc", F.lit(None).cast("timestamp").alias("__w_gr"))
-    w_gr = _input_watermark(gr, "__w_gr").select(
-        F.lit(None).cast("string").alias("origin"), "seq", F.lit(None).cast("timestamp").alias("__w_inc"), "__w_gr")
-    none = F.lit(None).cast("timestamp")
-    ev = event_rows(inc).select(F.lit("incoming").alias("origin"), "seq", none.alias("__w_inc"), none.alias("__w_gr")).unionByName(
-        event_rows(gr).select(F.lit("grade").alias("origin"), "seq", none.alias("__w_inc"), none.alias("__w_gr")))
-    rows = ev.unionByName(w_inc).unionByName(w_gr)
-    rows = rows.withColumn("__ord", F.col("seq") * 2 + F.when(F.col("origin").isNull(), 1).otherwise(0))
-    scanned = prefix_aggregate(rows, [], "__ord", {"__m_inc": ("max", F.col("__w_inc")), "__m_gr": ("max", F.col("__w_gr"))},
-                               inclusive=False)
-    merged = F.when(F.col("__m_inc").isNotNull() & F.col("__m_gr").isNotNull(), F.least("__m_inc", "__m_gr"))
-    return scanned.filter(F.col("origin").isNotNull()).select("origin", "seq", merged.alias("merged"))
+    inputs = {origin: read_table(spark, folder, f"{origin}_events").select("seq", F.struct(F.lit(origin).alias("input"), "source").alias(
+        "source"), "kind", "event_time", F.lit(origin).alias("origin")) for origin in ("incoming", "grade")}
+    both = inputs["incoming"].unionByName(inputs["grade"])
+    return wmk.with_least_watermark(event_rows(both).select("origin", "seq"), wmk.watermark_steps(both), out="merged")
 
 
 def _input_wm_sql(table: str) -> str:
@@ -144,3 +115,39 @@ FROM (
   FROM ev
 )
 """
+
+
+def hourly_window_closings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of event time: the collector whose marker closed the window last, and the events after that.
+
+    All collectors count as one stream, whose watermark is the least of
+    theirs.  A window closes when that reaches its last millisecond.
+    """
+    table = read_table(spark, folder, "incoming_events").select("seq", "source", "kind", "event_time")
+    steps = wmk.watermark_steps(table).persist()
+    events = with_tumbling_window(event_rows(table).filter(F.col("event_time").isNotNull()), "event_time", HOUR)
+    stamped = wmk.with_least_watermark(events.select("seq", "window_start", "max_ts"), steps)
+    windows = stamped.groupBy("window_start", "max_ts").agg(
+        F.count("*").alias("events"), F.count_if(F.col("watermark") >= F.col("max_ts")).alias("late"))
+    return wmk.with_closing_marker(windows, steps, "max_ts").select(
+        "window_start", "events", "closed_seq", "closing_source", "late")
+
+
+HOURLY_WINDOW_CLOSINGS_SQL = """
+WITH w AS (
+  SELECT make_timestamp(epoch_us(event_time) // 3600000000 * 3600000000) AS window_start, list(seq) AS seqs
+  FROM incoming_events WHERE kind = 'event' AND event_time IS NOT NULL GROUP BY 1
+), reached AS (
+  SELECT w.window_start, s.source, min(m.seq) AS seq
+  FROM w CROSS JOIN (SELECT DISTINCT source FROM incoming_events) s
+  LEFT JOIN incoming_events m ON m.source = s.source AND m.kind = 'watermark'
+    AND epoch_us(m.event_time) >= epoch_us(w.window_start) + 3599999000
+  GROUP BY ALL
+), closed AS (
+  SELECT window_start, CASE WHEN count(seq) = count(*) THEN max(seq) END AS closed_seq, max_by(source, seq) AS source
+  FROM reached GROUP BY window_start
+)
+SELECT window_start, len(seqs) AS events, closed_seq, CASE WHEN closed_seq IS NOT NULL THEN source END AS closing_source,
+       coalesce(len(list_filter(seqs, lambda x: x > closed_seq)), 0) AS late
+FROM w JOIN closed USING (window_start)
+"""
