@@ -18,14 +18,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventide.functions.text import decode_utf8
 from eventide.functions.times import parse_local_datetime_utc
 from eventide.operators.joins import interval_join, window_join
-from eventide.operators.lateness import DISCARDED, LATE_ACCEPTED, ON_TIME, classify, firings, lateness_class
-from eventide.operators.windows import duration_text, max_ts_of, session_windows, window_start_of
+from eventide.operators.lateness import DISCARDED, classify, lateness_class
+from eventide.operators.windows import duration_text, max_ts_of, window_start_of
 from eventide.sources.eventlog import parse_marked_lines
 from eventide.sources.events import event_rows, read_table
 from eventide.sources.kafka import encode_records, first_field
 from eventide.sources.sinks import write_batch
 from eventide.streaming import carried
-from eventide.streaming.merged import MergedTable
 from eventide.streaming.replay import replay, work_folder
 
 HOUR = _dt.timedelta(hours=1)
@@ -171,86 +170,99 @@ def fanned_out_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return files.unionByName(topic)
 
 
+def _collectors(table: DataFrame) -> int:
+    """How many collectors deliver to a stream; the least watermark waits for all of them."""
+    return table.select("source").distinct().count()
+
+
 def streamed_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions per person with a gap of 10 minutes, however late their events come.
 
-    Every micro-batch leaves the sessions among its own rows.  As a late row
-    can still join two of them, the end of the input merges all parts into
-    sessions in their final form.
+    A session is written once it is complete, when no collector can add to it
+    on time; the end of the input completes the rest.  An event from behind
+    the watermark is written as a session of its own, and readers see it
+    merged with its neighbours.
     """
     run = work_folder(spark, "sessions")
-    parts_path = os.path.join(run, "parts")
+    out = os.path.join(run, "out")
+    table = read_table(spark, folder, "incoming_events")
+    collectors, last = _collectors(table), 0
+    markers = carried.CarriedRows(spark, os.path.join(run, "markers"), MARKER_COLUMNS)
+    sessions = carried.CarriedRows(spark, os.path.join(run, "open"), carried.OPEN_SESSIONS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        timed = event_rows(batch).filter(F.col("event_time").isNotNull())
-        write_batch(session_windows(timed, "person", "event_time", SESSION_GAP, {
-            "events": ("count", F.lit(1)), "total": ("sum", F.col("incoming"))}), parts_path, batch_id)
+        nonlocal last
+        timed = carried.stamped(markers, batch, batch_id)
+        least = carried.least_watermark(markers, batch_id, collectors)
+        carried.close_sessions(sessions, timed, batch_id, least, SESSION_GAP, out)
+        last = batch_id
 
-    replay(spark, read_table(spark, folder, "incoming_events"), "seq", _each_batch(run, write), run, chunks=CHUNKS)
-    parts = spark.read.parquet(parts_path).withColumn("last", F.col("session_end") - F.lit(SESSION_GAP))
-    return session_windows(parts, "person", "session_start", SESSION_GAP, {
-        "events": ("sum", F.col("events")), "total": ("sum", F.col("total"))}, until="last")
+    replay(spark, table, "seq", _each_batch(run, write), run, chunks=CHUNKS)
+    carried.close_sessions(sessions, event_rows(table.limit(0)), last + 1, None, SESSION_GAP, out)
+    return carried.merged_sessions(spark.read.parquet(out), SESSION_GAP)
 
 
-def streamed_refirings(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly totals per person: a firing on time, then one for each late row within 30 minutes.
-
-    A row can be on time by its own source's watermark after a late row of
-    another source.  So on-time totals are merged and late rows kept until
-    the end of the input, which fires the windows.
-    """
-    run = work_folder(spark, "refirings")
-    late_path, window = os.path.join(run, "late"), ["person", "window_start", "max_ts"]
+def _streamed_firings(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Every firing of hourly windows per person, with 30 minutes of allowed lateness, as a stream wrote them."""
+    run = work_folder(spark, name)
+    out = os.path.join(run, "out")
+    table = read_table(spark, folder, "incoming_events")
+    collectors, last = _collectors(table), 0
     markers = carried.CarriedRows(spark, os.path.join(run, "markers"), MARKER_COLUMNS)
-    totals = MergedTable(spark, os.path.join(run, "on-time"), window, {"total": F.sum})
+    windows = carried.CarriedRows(spark, os.path.join(run, "open"), carried.OPEN_WINDOWS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = classify(carried.stamped(markers, batch, batch_id), "event_time", HOUR, LATENESS).persist()
-        totals.merge(rows.filter(F.col("lateness") == ON_TIME).select(*window, F.col("incoming").alias("total")), batch_id)
-        write_batch(rows.filter(F.col("lateness") == LATE_ACCEPTED).select(*window, "seq", "incoming"), late_path, batch_id)
-        rows.unpersist()
+        nonlocal last
+        rows = classify(carried.stamped(markers, batch, batch_id), "event_time", HOUR, LATENESS).filter(F.col("lateness") != DISCARDED)
+        least = carried.least_watermark(markers, batch_id, collectors)
+        carried.fire_windows(windows, rows, batch_id, least, LATENESS, out)
+        last = batch_id
 
-    replay(spark, read_table(spark, folder, "incoming_events"), "seq", _each_batch(run, write), run, chunks=CHUNKS)
-    late = spark.read.parquet(late_path).drop("batch")
-    return firings(totals.read(), late, "person", "incoming").select("person", "window_start", "max_ts", "late_seq", "total")
+    replay(spark, table, "seq", _each_batch(run, write), run, chunks=CHUNKS)
+    carried.fire_windows(windows, spark.createDataFrame([], carried.OPEN_WINDOWS), last + 1, None, LATENESS, out)
+    return spark.read.parquet(out)
 
 
-def streamed_results_table(spark: SparkSession, folder: str) -> DataFrame:
-    """A table of hourly totals per person that every firing within 30 minutes of lateness updates."""
-    run = work_folder(spark, "results")
-    markers = carried.CarriedRows(spark, os.path.join(run, "markers"), MARKER_COLUMNS)
-    results = MergedTable(spark, os.path.join(run, "results"), ["person", "window_start", "max_ts"], {
-        "total": F.sum, "on_time": F.max, "late": F.sum, "last_seq": F.max})
+def streamed_refirings(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly totals per person: a firing on time, then one for each late row within 30 minutes.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = classify(carried.stamped(markers, batch, batch_id), "event_time", HOUR, LATENESS)
-        results.merge(rows.filter(F.col("lateness") != DISCARDED).select(
-            "person", "window_start", "max_ts", F.col("incoming").alias("total"),
-            (F.col("lateness") == ON_TIME).cast("bigint").alias("on_time"),
-            (F.col("lateness") == LATE_ACCEPTED).cast("bigint").alias("late"), F.col("seq").alias("last_seq")), batch_id)
+    Firings are written while the stream runs, and the state of a window goes
+    with its grace period.
+    """
+    return _streamed_firings(spark, folder, "refirings").select("person", "window_start", "max_ts", "late_seq", "total")
 
-    replay(spark, read_table(spark, folder, "incoming_events"), "seq", _each_batch(run, write), run, chunks=CHUNKS)
-    return results.read().select("person", "window_start", "max_ts", "total",
-                                 (F.col("on_time") + F.col("late")).alias("firings"), "last_seq")
+
+def streamed_results_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A table of hourly totals per person that every firing within 30 minutes of lateness updates.
+
+    Each micro-batch adds its firings under its id, so one that runs again
+    replaces them.  A reader sees the latest firing of each window.
+    """
+    fired = _streamed_firings(spark, folder, "results")
+    latest = F.struct(F.col("late_seq").isNotNull(), "late_seq")
+    return fired.groupBy("person", "window_start", "max_ts").agg(
+        F.max_by("total", latest).alias("total"), F.count("*").alias("firings"), F.max("last_seq").alias("last_seq"))
 
 
 def streamed_history(spark: SparkSession, folder: str) -> DataFrame:
     """A history table with each event once, however often and late it is sent again.
 
     Copies agree in source, time, person and amount.  A row without a time
-    cannot be recognised again and is an event of its own.
+    cannot be recognised again and is an event of its own.  Each micro-batch
+    writes its events under its id, and a reader sees them merged.
     """
     run = work_folder(spark, "history")
-    history = MergedTable(spark, os.path.join(run, "history"), ["source", "event_time", "person", "incoming", "untimed"], {
-        "seq": F.min, "arrivals": F.sum, "last_seq": F.max})
+    out, event = os.path.join(run, "out"), ["source", "event_time", "person", "incoming", "untimed"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        history.merge(event_rows(batch).select(
-            "source", "event_time", "person", "incoming", F.when(F.col("event_time").isNull(), F.col("seq")).alias("untimed"),
-            "seq", F.lit(1).cast("bigint").alias("arrivals"), F.col("seq").alias("last_seq")), batch_id)
+        untimed = F.when(F.col("event_time").isNull(), F.col("seq")).alias("untimed")
+        write_batch(event_rows(batch).groupBy(*event[:4], untimed).agg(
+            F.min("seq").alias("seq"), F.count("*").alias("arrivals"), F.max("seq").alias("last_seq")), out, batch_id)
 
     replay(spark, read_table(spark, folder, "incoming_events"), "seq", _each_batch(run, write), run, chunks=CHUNKS)
-    return history.read().select("seq", "source", "event_time", "person", "incoming", "arrivals", "last_seq")
+    merged = spark.read.parquet(out).groupBy(*event).agg(
+        F.min("seq").alias("seq"), F.sum("arrivals").alias("arrivals"), F.max("last_seq").alias("last_seq"))
+    return merged.select("seq", "source", "event_time", "person", "incoming", "arrivals", "last_seq")
 
 
 STREAMED_HISTORY_SQL = """
@@ -357,45 +369,45 @@ TEN_SECONDS = _dt.timedelta(seconds=10)
 TWO_SECONDS = _dt.timedelta(seconds=2)
 
 
+EARLIER_ROWS = "side string, person string, event_time timestamp, seq bigint, incoming bigint, grade string"
+
+
 def _joined_streams(
-    spark: SparkSession, folder: str, name: str, on_time: Column, reach: _dt.timedelta,
-    pairs_of: Callable[[DataFrame, DataFrame], DataFrame],
+    spark: SparkSession, folder: str, name: str, on_time: Column, until: Column, pairs_of: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """Pairs of incoming and grade rows, each found when its later row arrives.
 
     Both tables arrive as one stream in ``seq`` order.  ``on_time`` selects
     the rows that their source's watermark lets in.  A micro-batch pairs its
-    new rows with each other and with earlier rows within ``reach`` of them.
-    Earlier rows lie in a table per side, read by time range: as rows behind
-    their watermark are dropped, that range moves on with the watermarks.
+    new rows with each other and with the earlier rows that it carries.  A
+    row is carried until the other side's least watermark has passed
+    ``until``, the latest watermark at which it can still find a partner.
     """
     run = work_folder(spark, name)
     out = os.path.join(run, "pairs")
     sides = {"incoming": "incoming_seq", "grade": "grade_seq"}
     markers = carried.CarriedRows(spark, os.path.join(run, "markers"), MARKER_COLUMNS)
-    tables = [read_table(spark, folder, f"{side}_events").withColumn("source", F.concat(F.lit(f"{side} "), "source"))
-              .withColumn("side", F.lit(side)) for side in sides]
-    both = tables[0].unionByName(tables[1], allowMissingColumns=True)
+    earlier = carried.CarriedRows(spark, os.path.join(run, "earlier"), EARLIER_ROWS)
+    tables = {side: read_table(spark, folder, f"{side}_events").withColumn("source", F.concat(F.lit(f"{side} "), "source"))
+              .withColumn("side", F.lit(side)) for side in sides}
+    collectors = {side: _collectors(table) for side, table in tables.items()}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = carried.stamped(markers, batch, batch_id).filter(on_time).persist()
-        bounds = rows.agg(F.min("event_time").alias("first"), F.max("event_time").alias("last")).first()
-        new, old = {}, {}
-        for side, seq in sides.items():
-            new[side] = rows.filter(F.col("side") == side).select("person", "event_time", F.col("seq").alias(seq), side)
-            path = os.path.join(run, side)
-            if batch_id:
-                earlier = spark.read.schema(new[side].schema).parquet(*[os.path.join(path, f"batch={i}") for i in range(batch_id)])
-                old[side] = earlier.filter(F.col("event_time").between(
-                    F.lit(bounds.first) - F.lit(reach), F.lit(bounds.last) + F.lit(reach))) if bounds.first else earlier.limit(0)
-            write_batch(new[side], path, batch_id)
-        pairs = pairs_of(new["incoming"], new["grade"])
-        if batch_id:
-            pairs = pairs.unionByName(pairs_of(new["incoming"], old["grade"])).unionByName(pairs_of(old["incoming"], new["grade"]))
+        rows = carried.stamped(markers, batch, batch_id).filter(on_time & F.col("person").isNotNull())
+        rows = earlier.joined(rows.select("side", "person", "event_time", "seq", "incoming", "grade"), batch_id).persist()
+        least = {side: carried.least_watermark(markers, batch_id, collectors[side], F.col("source").startswith(f"{side} ")) for side in sides}
+        others = F.when(F.col("side") == "incoming", least["grade"]).otherwise(least["incoming"])
+        earlier.keep(rows.filter(F.coalesce(until >= others, F.lit(True))).drop(carried.CARRIED), batch_id)
+
+        def part(side: str, which: Column) -> DataFrame:
+            return rows.filter((F.col("side") == side) & which).select("person", "event_time", F.col("seq").alias(sides[side]), side)
+
+        old = F.col(carried.CARRIED)
+        pairs = pairs_of(part("incoming", F.lit(True)), part("grade", ~old)).unionByName(pairs_of(part("incoming", ~old), part("grade", old)))
         write_batch(pairs, out, batch_id)
         rows.unpersist()
 
-    replay(spark, both, "seq", _each_batch(run, write), run, chunks=CHUNKS)
+    replay(spark, tables["incoming"].unionByName(tables["grade"], allowMissingColumns=True), "seq", _each_batch(run, write), run, chunks=CHUNKS)
     return spark.read.parquet(out)
 
 
@@ -406,7 +418,7 @@ def streamed_window_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """
     window_end = max_ts_of(window_start_of(F.col("event_time"), TEN_SECONDS) + F.lit(TEN_SECONDS))
     on_time = F.col("watermark").isNull() | (F.col("watermark") < window_end)
-    pairs = _joined_streams(spark, folder, "window-join", on_time, TEN_SECONDS,
+    pairs = _joined_streams(spark, folder, "window-join", on_time, window_end,
                             lambda left, right: window_join(left, right, "person", "event_time", TEN_SECONDS))
     return pairs.select("person", "max_ts", "incoming_seq", "grade_seq", "incoming", "grade")
 
@@ -417,7 +429,7 @@ def streamed_interval_pairs(spark: SparkSession, folder: str) -> DataFrame:
     A row is dropped when its time is behind its own side's marker watermark.
     """
     on_time = F.col("watermark").isNull() | (F.col("event_time") >= F.col("watermark"))
-    pairs = _joined_streams(spark, folder, "interval-join", on_time, TWO_SECONDS,
+    pairs = _joined_streams(spark, folder, "interval-join", on_time, F.col("event_time") + F.lit(TWO_SECONDS),
                             lambda left, right: interval_join(left, right, "person", "event_time", -TWO_SECONDS, TWO_SECONDS))
     return pairs.select("person", "incoming_seq", "grade_seq", "incoming", "grade", "pair_time")
 

@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from eventide.functions.numbers import parse_integer
 from eventide.functions.times import EPOCH_START, parse_local_datetime_utc
-from eventide.operators.scan import Buckets, choose_buckets, prefix_aggregate
+from eventide.operators.scan import Buckets
 from eventide.operators.watermarks import assign_event_time
 
 MARKER_PREFIX = "WATERMARK."
@@ -95,20 +95,9 @@ def parse_marked_lines(
         F.when(~is_marker, parse_local_datetime_utc(first)).alias("__time"),
         marker_time.alias("__marker_time"),
     )
-    buckets = buckets or choose_buckets(staged, line_no)
-    stamped = prefix_aggregate(
-        staged, [file], line_no, {"watermark": ("max", F.col("__marker_time"))}, inclusive=False, buckets=buckets
-    )
     timed = assign_event_time(
-        stamped,
-        start,
-        keys=[file],
-        order=line_no,
-        time="__time",
-        counts=~F.col("__marker"),
-        out="event_time",
-        repaired="time_repaired",
-        buckets=buckets,
+        staged, start, keys=[file], order=line_no, time="__time", counts=~F.col("__marker"), out="event_time",
+        repaired="time_repaired", watermark="watermark", marker=F.col("__marker_time"), buckets=buckets,
     )
     rows = timed.filter(~F.col("__marker") & F.col("__comma"))
     rest = F.get(F.split(F.col(line), ",", 2), 1)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from eventide.plans import basic, joins, lateness, running, watermarks, windows
+from eventide.plans import basic, ingest, joins, lateness, running, watermarks, windows
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -46,3 +46,10 @@ def test_scan_filters_reach_parquet(spark):
     pushed = re.search(r"PushedFilters: \[(.*?)\]", text).group(1)
     assert "EqualTo(kind,event)" in pushed
     assert "ReadSchema: struct<seq:bigint,source:string,kind:string,event_time:timestamp,person:string,incoming:bigint>" in text
+
+
+@pytest.mark.parametrize("job", [ingest.parsed_event_log, ingest.stamped_broker_records, watermarks.repaired_event_times],
+                         ids=lambda j: j.__name__)
+def test_clock_and_watermark_read_the_input_twice_at_most(spark, job):
+    """Once for the summaries of all buckets, once for the rows."""
+    assert len(re.findall(r"FileScan parquet", plan(job(spark, data_dir("sf0.001"))))) <= 2

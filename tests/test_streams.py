@@ -1,5 +1,7 @@
 """Streaming jobs equal their batch answers, across a restart."""
 
+import os
+
 import pytest
 
 from eventide.plans import ingest, joins, lateness, streams, windows
@@ -60,3 +62,18 @@ def test_native_windows_run(spark):
     out = streams.streamed_native_hourly_totals(spark, data_dir("sf0.001"))
     assert out.columns == ["person", "window_start", "window_end", "events", "total"]
     assert out.count() > 0
+
+
+@pytest.mark.parametrize("job,state", [(streams.streamed_refirings, "open"), (streams.streamed_sessions, "open"), (streams.streamed_interval_pairs, "earlier")],
+                         ids=["refirings", "sessions", "interval_pairs"])
+def test_results_come_early_and_state_expires(spark, job, state):
+    """Each chunk gives results, and what is carried on is a part of the input that does not grow with it."""
+    folder = data_dir("sf0.01")
+    written = job(spark, folder).inputFiles()[0].removeprefix("file://")
+    run = written[:written.index("/batch=")]
+    by_batch = {row.batch: row["count"] for row in spark.read.parquet(run).groupBy("batch").count().collect()}
+    assert all(by_batch.get(batch, 0) > 0 for batch in range(1, streams.CHUNKS))
+    versions = sorted(name for name in os.listdir(os.path.join(os.path.dirname(run), state)) if name.startswith("batch="))
+    assert len(versions) == 2
+    carried = spark.read.parquet(os.path.join(os.path.dirname(run), state, versions[-2] if state == "open" else versions[-1])).count()
+    assert 0 < carried < spark.read.parquet(f"{folder}/incoming_events.parquet").count() / 10
