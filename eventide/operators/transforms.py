@@ -10,7 +10,7 @@ from __future__ import annotations
 import queue
 import threading
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -42,6 +42,19 @@ def flat_map_words(df: DataFrame, text: str, *, keep: Sequence[str] = (), word:
     return df.select(*keep, F.posexplode(split_on_spaces(text)).alias(position, word))
 
 
+def flat_map(df: DataFrame, fn: Callable[..., Iterable[tuple]], schema: str, *arguments: str) -> DataFrame:
+    """Every row once for each tuple that ``fn`` gives for its ``arguments``, with the tuple's values added.
+
+    For code that Spark's own functions cannot express; ``fn`` runs in Python, and a row for which it gives nothing is left out.
+    """
+
+    class Rows:
+        def eval(self, *values: Any) -> Iterable[tuple]:
+            yield from fn(*values)
+
+    return df.lateralJoin(F.udtf(Rows, returnType=schema)(*[F.col(name).outer() for name in arguments]))
+
+
 def keep_even(df: DataFrame, value: str) -> DataFrame:
     """Rows whose ``value`` is an even integer (NULL is not kept)."""
     return df.filter(F.col(value) % 2 == 0)
@@ -68,21 +81,30 @@ def label_of(value: Column) -> Column:
     return F.when(value.isNotNull(), F.array(value)).otherwise(F.array().cast("array<string>"))
 
 
+#: Folders that the outputs of all labels share.
+LABEL_FOLDERS = 64
+
+
+def _label_folder(label: Column) -> Column:
+    return F.pmod(F.xxhash64(label), F.lit(LABEL_FOLDERS)).cast("int")
+
+
 def write_by_label(split: DataFrame, path: str, labels: str = "labels") -> None:
-    """Write one output per label in a single pass; rows without a label are in none.
+    """Write the output of every label in a single pass; rows without a label are in none.
 
-    A label's folder is named by its hash, since labels may be long or empty.
-    The rows keep the label in the column ``label``.
+    However many labels there are, they share a fixed number of folders.
+    Files are sorted by ``label``, so reading one label skips most of its folder.
     """
-    labelled = split.withColumn("label", F.explode(labels)).drop(labels).withColumn("label_hash", F.xxhash64("label"))
-    # Few files for a small label, several for a large one.
-    labelled.hint("rebalance", "label_hash").write.mode("overwrite").partitionBy("label_hash").parquet(path)
+    labelled = split.withColumn("label", F.explode(labels)).drop(labels).withColumn("label_folder", _label_folder(F.col("label")))
+    # Folders with much data get several files.
+    labelled.hint("rebalance", "label_folder").sortWithinPartitions("label_folder", "label").write.mode("overwrite").partitionBy(
+        "label_folder").parquet(path)
 
 
 def read_label(spark: SparkSession, path: str, label: str) -> DataFrame:
-    """The output of one label, read from its folder alone."""
+    """The output of one label."""
     written = spark.read.parquet(path)
-    return written.filter((F.col("label_hash") == F.xxhash64(F.lit(label))) & (F.col("label") == label)).drop("label", "label_hash")
+    return written.filter((F.col("label_folder") == _label_folder(F.lit(label))) & (F.col("label") == label)).drop("label", "label_folder")
 
 
 def union_all(*inputs: DataFrame) -> DataFrame:

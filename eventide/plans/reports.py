@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from eventide.functions.text import decode_utf8, plain_name
 from eventide.functions.times import utc_date
@@ -13,7 +14,9 @@ from eventide.operators.joins import as_of_join
 from eventide.operators.lateness import with_tumbling_window
 from eventide.operators.scan import latest_of, prefix_aggregate
 from eventide.operators.windows import ONE_MS, session_windows
+from eventide.plans.ingest import PARSED_EVENT_LOG_SQL, parse_time_sql
 from eventide.plans.lateness import STAMPED_SQL
+from eventide.sources.eventlog import file_summaries
 from eventide.sources.events import event_rows, read_table, stamped_events
 from eventide.sources.sinks import write_outputs
 
@@ -156,3 +159,102 @@ SELECT person, session_start, session_end, count(*) AS events,
        count(CASE WHEN wm >= session_end - INTERVAL 1 MILLISECOND THEN 1 END) AS late
 FROM ends GROUP BY ALL
 """
+
+
+def log_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event-log file, how many lines are events, markers or of no use, and where the first bad one stands."""
+    return file_summaries(read_table(spark, folder, "incoming_log"))
+
+
+LOG_FILE_REPORT_SQL = f"""
+WITH m AS (
+  SELECT file_name, line_no, {parse_time_sql("split_part(substr(line, 11), ',', 1)")} AS moment
+  FROM incoming_log WHERE starts_with(line, 'WATERMARK.')
+), b AS (
+  SELECT *, max(moment) OVER (PARTITION BY file_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM m
+), mm AS (
+  SELECT file_name, count(moment) AS markers, count(*) - count(moment) AS bad_markers, count_if(moment < latest) AS backward_markers FROM b GROUP BY 1
+), r AS (
+  SELECT file_name, count_if(reason IS NULL) AS loaded, count(reason) AS failed, count_if(time_repaired) AS repaired,
+         min(CASE WHEN reason IS NOT NULL THEN line_no END) AS first_failed_line
+  FROM ({PARSED_EVENT_LOG_SQL}) GROUP BY 1
+), l AS (
+  SELECT file_name, count(*) AS lines, count_if(NOT starts_with(line, 'WATERMARK.') AND strpos(line, ',') = 0) AS no_comma
+  FROM incoming_log GROUP BY 1
+)
+SELECT file_name, lines, coalesce(markers, 0) AS markers, coalesce(backward_markers, 0) AS backward_markers,
+       coalesce(bad_markers, 0) AS bad_markers, no_comma, coalesce(loaded, 0) AS loaded, coalesce(failed, 0) AS failed,
+       coalesce(repaired, 0) AS repaired, first_failed_line
+FROM l LEFT JOIN mm USING (file_name) LEFT JOIN r USING (file_name)
+"""
+
+
+def daily_top_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten persons with the highest income per region and day; equal totals share a place.
+
+    The region comes from a person's latest directory entry.  Totals are
+    formed first, so a busy person joins as one row a day, and Spark keeps
+    ten places per region before it brings them together.
+    """
+    events = event_rows(read_table(spark, folder, "incoming_events")).filter(F.col("event_time").isNotNull() & F.col("person").isNotNull())
+    totals = events.groupBy("person", utc_date("event_time").alias("day")).agg(F.sum("incoming").alias("total")).filter(F.col("total").isNotNull())
+    entries = read_table(spark, folder, "person_directory")
+    regions = entries.groupBy("person").agg(F.max_by("profile", F.struct("updated_at", "person_id")).alias("profile"))
+    placed = totals.join(regions, "person", "left").select(F.col("profile.region").alias("region"), "day", "person", "total")
+    place = F.rank().over(Window.partitionBy("region", "day").orderBy(F.col("total").desc()))
+    return placed.withColumn("place", place).filter(F.col("place") <= 10).select("region", "day", "place", "person", "total")
+
+
+DAILY_TOP_PERSONS_SQL = """
+WITH t AS (
+  SELECT person, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, CAST(sum(incoming) AS BIGINT) AS total
+  FROM incoming_events WHERE kind = 'event' AND event_time IS NOT NULL AND person IS NOT NULL GROUP BY 1, 2
+), d AS (
+  SELECT person, profile.region AS region FROM person_directory
+  QUALIFY row_number() OVER (PARTITION BY person ORDER BY updated_at DESC, person_id DESC) = 1
+)
+SELECT region, day, rank() OVER (PARTITION BY region, day ORDER BY total DESC) AS place, person, total
+FROM t LEFT JOIN d USING (person) WHERE total IS NOT NULL
+QUALIFY place <= 10
+"""
+
+
+def grade_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each person held a grade, with the income received in each.
+
+    A period starts where the grade changes and ends where the next one
+    starts.  Both borders come from scans over time, and income is assigned
+    by an as-of join, so a person with many grades or events is spread over many tasks.
+    """
+    grades, events = (event_rows(read_table(spark, folder, name)).filter(F.col("event_time").isNotNull() & F.col("person").isNotNull())
+                      for name in ("grade_events", "incoming_events"))
+    awarded = grades.groupBy("person", F.col("event_time").alias("valid_from")).agg(F.max_by("grade", "seq").alias("grade"))
+    before = prefix_aggregate(awarded, ["person"], "valid_from", {
+        "before": ("max", F.struct("valid_from", "grade"))}, inclusive=False)
+    starts = before.filter(F.col("before").isNull() | ~F.col("before.grade").eqNullSafe(F.col("grade"))).drop("before")
+    backwards = starts.withColumn("place", -F.unix_micros("valid_from"))
+    periods = prefix_aggregate(backwards, ["person"], "place", {"valid_to": ("min", F.col("valid_from"))}, inclusive=False)
+    held = as_of_join(events.select("person", "event_time", "incoming"), starts.select(
+        "person", F.col("valid_from").alias("event_time"), F.lit(0).alias("seq")), "person", "event_time", order="seq", out="held")
+    income = held.filter(F.col("held").isNotNull()).groupBy("person", F.col("held.event_time").alias("valid_from")).agg(
+        F.count("*").alias("events"), F.sum("incoming").alias("total"))
+    return periods.join(income, ["person", "valid_from"], "left").select(
+        "person", "valid_from", "valid_to", "grade", F.coalesce("events", F.lit(0)).cast("bigint").alias("events"), "total")
+
+
+GRADE_PERIODS_SQL = """
+WITH g AS (
+  SELECT person, event_time AS moment, max_by(struct_pack(g := grade), seq).g AS grade
+  FROM grade_events WHERE kind = 'event' AND event_time IS NOT NULL AND person IS NOT NULL GROUP BY 1, 2
+), s AS (
+  SELECT person, moment, grade FROM g
+  QUALIFY row_number() OVER (PARTITION BY person ORDER BY moment) = 1
+       OR grade IS DISTINCT FROM lag(grade) OVER (PARTITION BY person ORDER BY moment)
+), p AS (
+  SELECT person, moment AS valid_from, lead(moment) OVER (PARTITION BY person ORDER BY moment) AS valid_to, grade FROM s
+)
+SELECT p.person, valid_from, valid_to, grade, count(e.seq) AS events, CAST(sum(e.incoming) AS BIGINT) AS total
+FROM p LEFT JOIN incoming_events e ON e.kind = 'event' AND e.person = p.person AND e.event_time >= valid_from
+     AND (valid_to IS NULL OR e.event_time < valid_to)
+GROUP BY ALL
+"""

@@ -320,6 +320,39 @@ def streamed_broker_ingest(spark: SparkSession, folder: str) -> DataFrame:
         "topic", "partition_id", "record_offset", "value", "event_time", "time_repaired", "watermark")
 
 
+LATEST_RECORDS = "topic string, partition_id int, record_key binary, record_offset bigint, record_value binary, record_time timestamp"
+
+
+def streamed_latest_records(spark: SparkSession, folder: str) -> DataFrame:
+    """A table of the latest record of each key in the broker topics, where a record without a value deletes its key.
+
+    Every micro-batch writes a new version of the table from the one before
+    it, and deleted keys are in it no more: records of a partition arrive in
+    order, so no older one can follow.
+    """
+    run = work_folder(spark, "latest-records")
+    table, last = carried.CarriedRows(spark, os.path.join(run, "table"), LATEST_RECORDS), 0
+    key = ["topic", "partition_id", "record_key"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal last
+        rows = table.before(batch_id).unionByName(batch.filter(F.col("record_key").isNotNull()).select(*key, "record_offset", "record_value", "record_time"))
+        latest = rows.groupBy(*key).agg(F.max_by(F.struct("record_offset", "record_value", "record_time"), "record_offset").alias("latest"))
+        table.keep(latest.select(*key, "latest.*").filter(F.col("record_value").isNotNull()), batch_id)
+        last = batch_id
+
+    replay(spark, read_table(spark, folder, "kafka_records"), "record_offset", _each_batch(run, write), run, chunks=CHUNKS)
+    return table.before(last + 1)
+
+
+STREAMED_LATEST_RECORDS_SQL = """
+SELECT topic, partition_id, record_key, record_offset, record_value, record_time FROM (
+  SELECT * FROM kafka_records WHERE record_key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY topic, partition_id, record_key ORDER BY record_offset DESC) = 1
+) WHERE record_value IS NOT NULL
+"""
+
+
 def round_trip_through_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Events published to a topic by one job and consumed by a second one.
 

@@ -20,6 +20,7 @@ CASES = [
     (streams.streamed_sessions, windows.PERSON_SESSION_TOTALS_SQL),
     (streams.streamed_refirings, lateness.HOURLY_REFIRINGS_SQL),
     (streams.streamed_results_table, lateness.HOURLY_RESULTS_TABLE_SQL),
+    (streams.streamed_latest_records, streams.STREAMED_LATEST_RECORDS_SQL),
     (streams.streamed_history, streams.STREAMED_HISTORY_SQL),
 ]
 

@@ -1,12 +1,13 @@
 """Concurrent lookups, outputs per label, and count windows with gaps."""
 
+import re
 import time
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.transforms import async_map_ordered, call_concurrently, label_of, read_label, split_labels, write_by_label
+from eventide.operators.transforms import async_map_ordered, call_concurrently, flat_map, label_of, read_label, split_labels, write_by_label
 from eventide.operators.windows import count_windows
 from eventide.sources.eventlog import parse_marked_lines
 from eventide.sources.sinks import write_outputs
@@ -72,3 +73,14 @@ def test_a_marker_with_more_than_a_time_is_ignored(spark):
 def test_outputs_are_written_and_read_back(spark):
     tables = write_outputs("two", a=spark.range(3), b=spark.range(0))
     assert [tables[name].count() for name in "ab"] == [3, 0]
+
+
+def test_function_that_gives_none_one_or_many_rows(spark):
+    table = spark.createDataFrame([(1, "a1b22"), (2, ""), (3, None), (4, "7")], "id int, text string")
+
+    def numbers(text):
+        for found in re.finditer("[0-9]+", text or ""):
+            yield found.start(), int(found.group())
+
+    rows = flat_map(table, numbers, "place int, number int", "text").collect()
+    assert sorted(map(tuple, rows)) == [(1, "a1b22", 1, 1), (1, "a1b22", 3, 22), (4, "7", 0, 7)]
