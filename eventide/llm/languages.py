@@ -5,6 +5,8 @@ vocabulary.  A word's probability is the sum over all ways to cut it into
 pieces, by the forward algorithm; expectation-maximisation over the same sums
 fits the piece probabilities.  A text's words multiply.  All words of a batch
 advance together, one byte at a time, and scores of known words are kept.
+A word that no piece of the vocabulary crosses at some place is the product of its two parts,
+so even long runs of letters without spaces are done in short steps.
 """
 
 from __future__ import annotations
@@ -24,9 +26,8 @@ from eventide.llm.text_bytes import TextBytes, byte_class, text_slices
 LETTERS = byte_class(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ" + bytes(range(128, 256)))
 #: Documents of each language that its model is fitted on, at most.
 SAMPLE_ROWS = 300
-#: Longest piece used, and longest part of a word that is segmented at once, in bytes.
-PIECE_BYTES = 8
-PART_BYTES = 24
+#: Bytes of new words that are segmented together; a longer word goes alone.
+GROUP_BYTES = 1 << 18
 ROUNDS = 6
 #: Pseudo-count of every piece in every language.
 SMOOTHING = 0.01
@@ -43,89 +44,106 @@ def read_pieces(path: str) -> list[bytes]:
         pieces = {base64.b64decode(line.split()[0]) for line in lines if line.strip()}
     pieces |= {bytes([value]) for value in range(256)}
     inside = LETTERS & ~byte_class(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-    return sorted(piece for piece in pieces if len(piece) <= PIECE_BYTES and all(inside[value] for value in piece))
+    return sorted(piece for piece in pieces if all(inside[value] for value in piece))
+
+
+def spelled_pieces(pieces: list[bytes]) -> np.ndarray:
+    """Hash, number and length of each piece, in order of the hashes."""
+    text = TextBytes(pieces)
+    vocabulary = np.zeros(len(pieces), [("hash", np.uint64), ("number", np.int32), ("length", np.int32)])
+    vocabulary["hash"], vocabulary["number"], vocabulary["length"] = text.hashes(text.begins, text.ends), np.arange(len(pieces)), text.ends - text.begins
+    return np.sort(vocabulary, order="hash")
+
+
+def summed(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The logarithms of the sums of neighbouring rows of logarithms; each group begins at one of ``firsts``."""
+    highest = np.maximum.reduceat(values, firsts)
+    sizes = np.diff(np.append(firsts, len(values)))
+    return highest + np.log(np.add.reduceat(np.exp(values - np.repeat(highest, sizes, axis=0)), firsts))
 
 
 @dataclass
 class Lattice:
-    """All pieces within the parts of some words, the longest parts first."""
+    """All places at which pieces of the vocabulary lie within some words.
 
-    #: Piece number by start byte and piece length, over all parts; -1 where there is none.
-    pieces: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
+    The words' bytes are numbered through.  A part of a word begins at each
+    byte that no piece crosses from the left.
+    """
+
+    #: Of each piece found: its first and last byte, and its number in the vocabulary.
+    first: np.ndarray
+    last: np.ndarray
+    piece: np.ndarray
+    #: Of each byte: the first byte of its part, and the word that it belongs to.
+    begin: np.ndarray
+    word: np.ndarray
 
     @classmethod
-    def of(cls, text: TextBytes, starts: np.ndarray, ends: np.ndarray, vocabulary: np.ndarray) -> tuple[Lattice, np.ndarray]:
-        """The lattice of byte ranges of a text, and the range that each of its parts belongs to."""
-        counts = -(-(ends - starts) // PART_BYTES)
-        owners = np.repeat(np.arange(len(starts)), counts)
-        nth = np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)
-        begins = starts[owners] + nth * PART_BYTES
-        lengths = np.minimum(ends[owners] - begins, PART_BYTES)
-        order = np.argsort(-lengths, kind="stable")
-        begins, lengths, owners = begins[order], lengths[order], owners[order]
+    def of(cls, text: TextBytes, starts: np.ndarray, ends: np.ndarray, vocabulary: np.ndarray) -> Lattice:
+        """The lattice of byte ranges of a text."""
+        lengths = ends - starts
+        word = np.repeat(np.arange(len(starts)), lengths)
         offsets = np.cumsum(lengths) - lengths
-        places = np.repeat(begins - offsets, lengths) + np.arange(lengths.sum())
-        room = np.repeat(begins + lengths, lengths) - places
-        pieces = np.full((PIECE_BYTES + 1, len(places)), -1, np.int32)
-        hashes, numbers = vocabulary["hash"], vocabulary["number"]
-        for size in range(1, PIECE_BYTES + 1):
+        places = np.arange(len(word)) + (starts - offsets)[word]
+        room = ends[word] - places
+        found = []
+        for size in np.unique(vocabulary["length"]).tolist():
+            listed = vocabulary[vocabulary["length"] == size]
             fits = np.flatnonzero(room >= size)
             wanted = text.hashes(places[fits], places[fits] + size)
-            at = np.searchsorted(hashes, wanted)
-            at[at == len(hashes)] = 0
-            pieces[size, fits] = np.where(hashes[at] == wanted, numbers[at], -1)
-        return cls(pieces, offsets, lengths), owners
-
-    def forward(self, chances: np.ndarray) -> list[np.ndarray]:
-        """After each number of bytes, the summed probability of all segmentations so far, by part and language.
-
-        ``chances`` has a last row of zeros for places without a piece.
-        """
-        reached = [np.ones((len(self.starts), chances.shape[1]))]
-        for end in range(1, int(self.lengths.max(initial=0)) + 1):
-            n = int(np.searchsorted(-self.lengths, -end, side="right"))
-            total = np.zeros((n, chances.shape[1]))
-            for size in range(1, min(end, PIECE_BYTES) + 1):
-                total += reached[end - size][:n] * chances[self.pieces[size, self.starts[:n] + end - size]]
-            reached.append(total)
+            at = np.searchsorted(listed["hash"], wanted)
+            at[at == len(listed)] = 0
+            known = listed["hash"][at] == wanted
+            found.append((fits[known], fits[known] + size - 1, listed["number"][at[known]]))
+        first, last, piece = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (list(zip(*found, strict=True)) or [(), (), ()]))
+        n = len(word)
+        crossed = np.cumsum(np.bincount(first + 1, minlength=n + 1)[:n + 1] - np.bincount(last + 1, minlength=n + 1)[:n + 1])[:n] > 0
+        begin = np.maximum.accumulate(np.where(crossed, 0, np.arange(n)))
+        return cls(first, last, piece, begin, word)
+
+    def _steps(self, order: np.ndarray, level: np.ndarray) -> list[np.ndarray]:
+        """The pieces in ``order``, cut where their ``level`` changes."""
+        return np.split(order, np.flatnonzero(np.diff(level[order])) + 1) if len(order) else []
+
+    def forward(self, chances: np.ndarray) -> np.ndarray:
+        """Up to each byte, the log-probability of all segmentations of its part, in each language."""
+        reached = np.zeros((len(self.word) + 1, chances.shape[1]))  # the last row stands before every part
+        level = self.last - self.begin[self.last]
+        before = np.where(self.first == self.begin[self.first], -1, self.first - 1)
+        for some in self._steps(np.lexsort((self.last, level)), level):
+            firsts = np.flatnonzero(np.diff(self.last[some], prepend=-1))
+            reached[self.last[some][firsts]] = summed(reached[before[some]] + chances[self.piece[some]], firsts)
         return reached
 
-    def whole(self, reached: list[np.ndarray]) -> np.ndarray:
-        """The probability of every whole part."""
-        total = np.empty_like(reached[0])
-        for end, values in enumerate(reached):
-            ending = np.flatnonzero(self.lengths[:len(values)] == end)
-            total[ending] = values[ending]
-        return total
+    def _part_ends(self) -> np.ndarray:
+        return np.flatnonzero(np.append(self.begin[1:] != self.begin[:-1], True)) if len(self.begin) else np.zeros(0, np.int64)
+
+    def totals(self, chances: np.ndarray, words: int) -> np.ndarray:
+        """The log-probability of every word, in each language."""
+        ends = self._part_ends()
+        parts = self.forward(chances)[ends]
+        return np.stack([np.bincount(self.word[ends], parts[:, k], words) for k in range(chances.shape[1])], 1)
 
     def expected(self, chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Expected uses of each piece in each language, when part ``i`` occurs ``weights[i]`` times."""
-        reached = self.forward(chances)
-        share = weights / np.maximum(self.whole(reached), 1e-300)
-        uses = np.zeros_like(chances)
-        longest = len(reached) - 1
-        left = [np.zeros_like(values) for values in reached]
-        for start in range(longest, -1, -1):
-            n = len(reached[start])
-            left[start][self.lengths[:n] == start] = 1
-            for size in range(1, min(PIECE_BYTES, longest - start) + 1):
-                m = len(reached[start + size])
-                pieces = self.pieces[size, self.starts[:m] + start]
-                onward = chances[pieces] * left[start + size]
-                left[start][:m] += onward
-                used = reached[start][:m] * onward * share[:m]
-                for k in range(chances.shape[1]):
-                    uses[:, k] += np.bincount(pieces % len(chances), used[:, k], len(chances))
-        return uses
+        """Expected uses of each piece in each language; ``weights[i]`` says how often word ``i`` occurs in each."""
+        reached, ends = self.forward(chances), self._part_ends()
+        end = ends[np.searchsorted(ends, self.first)]
+        left = np.zeros_like(reached)  # from each byte to the end of its part; the last row stands after every part
+        level = end - self.first
+        after = np.where(self.last == end, -1, self.last + 1)
+        for some in self._steps(np.lexsort((self.first, level)), level):
+            firsts = np.flatnonzero(np.diff(self.first[some], prepend=-1))
+            left[self.first[some][firsts]] = summed(left[after[some]] + chances[self.piece[some]], firsts)
+        before = np.where(self.first == self.begin[self.first], -1, self.first - 1)
+        used = np.exp(reached[before] + chances[self.piece] + left[after] - reached[end]) * weights[self.word[self.first]]
+        return np.stack([np.bincount(self.piece, used[:, k], len(chances)) for k in range(chances.shape[1])], 1)
 
 
 @dataclass
 class LanguageModel:
     languages: list[str]
     vocabulary: np.ndarray
-    #: Piece probabilities, a column for each language, and a last row of zeros.
+    #: Log-probabilities of the pieces, a column for each language.
     chances: np.ndarray
     known: dict[int, int] = field(default_factory=dict)
     scores: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
@@ -142,13 +160,15 @@ class LanguageModel:
             self.known, self.scores = {}, self.scores[:0]
         rows = np.array([self.known.get(word, -1) for word in distinct.tolist()], int)
         new = np.flatnonzero(rows < 0)
-        lattice, owners = Lattice.of(text, words.starts[first[new]], words.ends[first[new]], self.vocabulary)
-        parts = np.log(np.maximum(lattice.whole(lattice.forward(self.chances)), 1e-300))
-        scores = np.stack([np.bincount(owners, parts[:, k], len(new)) for k in range(parts.shape[1])], 1)
+        starts, ends = words.starts[first[new]], words.ends[first[new]]
+        scores = np.zeros((len(new), len(self.languages)))
+        groups = np.cumsum(ends - starts) // GROUP_BYTES
+        for some in np.split(np.arange(len(new)), np.flatnonzero(np.diff(groups)) + 1):
+            scores[some] = Lattice.of(text, starts[some], ends[some], self.vocabulary).totals(self.chances, len(some))
         rows[new] = len(self.scores) + np.arange(len(new))
         self.known.update(zip(distinct[new].tolist(), rows[new].tolist(), strict=True))
-        self.scores = np.concatenate([self.scores.reshape(-1, parts.shape[1]), scores])
-        totals = np.concatenate([np.zeros((1, parts.shape[1])), np.cumsum(self.scores[rows[places]], axis=0)])
+        self.scores = np.concatenate([self.scores.reshape(-1, len(self.languages)), scores])
+        totals = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(self.scores[rows[places]], axis=0)])
         return totals[words.last] - totals[words.first]
 
 
@@ -162,24 +182,19 @@ def train_languages(docs: DataFrame, pieces: list[bytes], *, sample_rows: int =
     sample.sort(key=lambda row: (row.lang, row.doc_id))
     languages = sorted({row.lang for row in sample})
 
-    spelled = TextBytes(pieces)
-    hashes = spelled.hashes(spelled.begins, spelled.ends)
-    vocabulary = np.zeros(len(pieces), [("hash", np.uint64), ("number", np.int32)])
-    vocabulary["hash"], vocabulary["number"] = np.sort(hashes), np.argsort(hashes)
-
+    vocabulary = spelled_pieces(pieces)
     if not sample:
-        return LanguageModel([], vocabulary, np.zeros((len(pieces) + 1, 0)))
+        return LanguageModel([], vocabulary, np.zeros((len(pieces), 0)))
     text = TextBytes([bytes(row.text) for row in sample])
     words = text.runs(LETTERS)
     _, first, places = np.unique(words.hashes, return_index=True, return_inverse=True)
     spoken = np.searchsorted(np.array(languages), np.array([row.lang for row in sample]))[words.owners()]
     counts = np.bincount(places * len(languages) + spoken, minlength=len(first) * len(languages)).reshape(len(first), -1)
-    lattice, owners = Lattice.of(text, words.starts[first], words.ends[first], vocabulary)
-    chances = np.full((len(pieces) + 1, len(languages)), 1 / len(pieces))
-    chances[-1] = 0
+    lattice = Lattice.of(text, words.starts[first], words.ends[first], vocabulary)
+    chances = np.full((len(pieces), len(languages)), -np.log(len(pieces)))
     for _ in range(ROUNDS):
-        uses = lattice.expected(chances, counts[owners])[:-1] + SMOOTHING
-        chances[:-1] = uses / uses.sum(axis=0)
+        uses = lattice.expected(chances, counts) + SMOOTHING
+        chances = np.log(uses / uses.sum(axis=0))
     return LanguageModel(languages, vocabulary, chances)
 
 

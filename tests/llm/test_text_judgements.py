@@ -75,20 +75,48 @@ def test_models_without_labels_let_documents_pass(odd, labels):
     assert all(x.q.kept != x.q.base_failed for x in judged)
 
 
+def segmentations(word, chances):
+    """The summed probability of all ways to cut a word into pieces, and the expected uses of each piece times that sum."""
+    ways = [(1.0, Counter())]
+    for end in range(1, len(word) + 1):
+        total, uses = 0.0, Counter()
+        for start in range(end):
+            chance = chances.get(word[start:end], 0)
+            before, used = ways[start]
+            total += before * chance
+            for piece, times in used.items():
+                uses[piece] += times * chance
+            if chance:
+                uses[word[start:end]] += before * chance
+        ways.append((total, uses))
+    return ways[-1]
+
+
 def test_segmentations_are_summed():
-    pieces = [b"a", b"ab", b"b", b"bc", b"c"]
-    spelled = TextBytes(pieces)
-    hashes = spelled.hashes(spelled.begins, spelled.ends)
-    vocabulary = np.zeros(5, [("hash", np.uint64), ("number", np.int32)])
-    vocabulary["hash"], vocabulary["number"] = np.sort(hashes), np.argsort(hashes)
-    chances = np.array([[0.1], [0.2], [0.3], [0.15], [0.25], [0]])
-    text = TextBytes([b"abc ab"])
-    lattice, owners = languages.Lattice.of(text, np.array([1, 5]), np.array([4, 7]), vocabulary)
-    totals = lattice.whole(lattice.forward(chances))[np.argsort(owners), 0]
-    # abc = a+b+c, ab+c or a+bc; ab = a+b or ab.
-    assert totals == pytest.approx([0.1 * 0.3 * 0.25 + 0.2 * 0.25 + 0.1 * 0.15, 0.1 * 0.3 + 0.2])
-    uses = lattice.expected(chances, np.ones(2))[:, 0]
-    assert uses[1] == pytest.approx(0.05 / totals[0] + 0.2 / totals[1])
+    random = np.random.default_rng(2)
+    pieces = [b"a", b"b", b"c", b"d", b"ab", b"ba", b"bc", b"abc", b"aaa", b"cabcabcab", b"aabbaabbaabbaabbaabb"]
+    chances = dict(zip(pieces, random.dirichlet(np.ones(len(pieces))).tolist(), strict=True))
+    words = [b"abc", b"ab", b"d", b"dada", b"aabb" * 15, bytes(random.choice(list(b"abcd"), 60).tolist()), b"cab" * 40]
+    text = TextBytes([b" ".join(words)])
+    runs = text.runs(languages.LETTERS)
+    lattice = languages.Lattice.of(text, runs.starts, runs.ends, languages.spelled_pieces(pieces))
+    logs = np.log(np.array([[chances[piece], 1 / len(pieces)] for piece in pieces]))
+    expected = [segmentations(word, chances) for word in words]
+    assert lattice.totals(logs, len(words))[:, 0] == pytest.approx(np.log([total for total, _ in expected]))
+    uses = lattice.expected(logs, np.arange(len(words))[:, None])[:, 0]
+    assert uses == pytest.approx([sum(i * used[piece] / total for i, (total, used) in enumerate(expected)) for piece in pieces])
+
+
+def test_long_runs_of_letters_keep_their_probability():
+    """Half a million letters without a space neither vanish nor take long."""
+    text = TextBytes(["дом".encode() * 80_000])
+    runs = text.runs(languages.LETTERS)
+    pieces = languages.read_pieces(tokenizer_file(PIECE_VOCABULARY))
+    lattice = languages.Lattice.of(text, runs.starts, runs.ends, languages.spelled_pieces(pieces))
+    logs = np.full((len(pieces), 1), -np.log(len(pieces)))
+    one = TextBytes(["дом".encode() * 8_000])
+    part = languages.Lattice.of(one, np.array([1]), one.ends, languages.spelled_pieces(pieces)).totals(logs, 1)
+    assert lattice.totals(logs, 1)[0, 0] == pytest.approx(10 * part[0, 0], rel=1e-3)
 
 
 def test_languages_on_held_out_documents(docs, odd):
