@@ -139,6 +139,11 @@ class Lattice:
         return np.stack([np.bincount(self.piece, used[:, k], len(chances)) for k in range(chances.shape[1])], 1)
 
 
+def word_groups(starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """The numbers of some words, in groups whose lattices take little memory."""
+    return np.split(np.arange(len(starts)), np.flatnonzero(np.diff(np.cumsum(ends - starts) // GROUP_BYTES)) + 1)
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -162,8 +167,7 @@ class LanguageModel:
         new = np.flatnonzero(rows < 0)
         starts, ends = words.starts[first[new]], words.ends[first[new]]
         scores = np.zeros((len(new), len(self.languages)))
-        groups = np.cumsum(ends - starts) // GROUP_BYTES
-        for some in np.split(np.arange(len(new)), np.flatnonzero(np.diff(groups)) + 1):
+        for some in word_groups(starts, ends):
             scores[some] = Lattice.of(text, starts[some], ends[some], self.vocabulary).totals(self.chances, len(some))
         rows[new] = len(self.scores) + np.arange(len(new))
         self.known.update(zip(distinct[new].tolist(), rows[new].tolist(), strict=True))
@@ -190,10 +194,11 @@ def train_languages(docs: DataFrame, pieces: list[bytes], *, sample_rows: int =
     _, first, places = np.unique(words.hashes, return_index=True, return_inverse=True)
     spoken = np.searchsorted(np.array(languages), np.array([row.lang for row in sample]))[words.owners()]
     counts = np.bincount(places * len(languages) + spoken, minlength=len(first) * len(languages)).reshape(len(first), -1)
-    lattice = Lattice.of(text, words.starts[first], words.ends[first], vocabulary)
+    starts, ends = words.starts[first], words.ends[first]
+    lattices = [(Lattice.of(text, starts[some], ends[some], vocabulary), counts[some]) for some in word_groups(starts, ends)]
     chances = np.full((len(pieces), len(languages)), -np.log(len(pieces)))
     for _ in range(ROUNDS):
-        uses = lattice.expected(chances, counts) + SMOOTHING
+        uses = sum(lattice.expected(chances, spoken) for lattice, spoken in lattices) + SMOOTHING
         chances = np.log(uses / uses.sum(axis=0))
     return LanguageModel(languages, vocabulary, chances)
 

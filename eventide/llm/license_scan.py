@@ -2,17 +2,19 @@
 
 Canonical text is lower-case, has one spelling for words with several, no
 punctuation, and no copyright lines, which differ between users of the same
-licence.  A document's lines, paragraphs, short runs of paragraphs and whole
-text are hashed and joined to the digests of known notices, so a notice counts
-only if it is the entire passage.  The full texts and the usual file headers
-of common licences lie in ``license_texts``, named by licence.
+licence.  A document's lines, paragraphs and whole text are hashed and joined
+to the digests of known notices, so a notice counts only if it is the entire
+passage.  A licence of several paragraphs is also found inside a longer text,
+where the digests of all its paragraphs follow each other.  The full texts and
+the usual file headers of common licences lie in ``license_texts``, named by
+licence.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Common licence notices by SPDX name, as authors put them into files.
@@ -64,8 +66,6 @@ NAMES_LICENSE = "licen|creative commons|gnu|redistribution and use|permission to
 COPYRIGHT_LINES = (
     r"(?m)^[^\p{L}\p{N}\n(©]*(copyright\b(?!\W+(and|are|also|disclaimer|doctrines|holders?|if|interests?|laws?|license|line|notices?|on|or"
     r"|owners?|ownership|patent|permission|resulting|statement|the|those|treaty)\b)|\(c\)(?!\W+(representations|the|under|you)\b)|©).*$")
-#: Licences and headers of up to so many paragraphs are also found inside longer texts.
-RUN_PARAGRAPHS = 6
 
 
 def known_notices() -> tuple[tuple[str, str], ...]:
@@ -76,14 +76,16 @@ def known_notices() -> tuple[tuple[str, str], ...]:
 
 
 def with_passages(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``units``: its canonical lines, paragraphs of several lines, runs of paragraphs, and last the whole.
+    """Replace ``text`` by ``passages``: its canonical lines, paragraphs of several lines, and last the whole.
 
-    Each step is a projection of its own, so that none is computed twice.
+    ``paragraphs`` holds all paragraphs in order, if there are several and the text may
+    name a licence.  Each step is a projection of its own, so that none is
+    computed twice.
     """
     keys = [column for column in texts.columns if column != "text"]
     worded = F.regexp_replace(F.regexp_replace(F.lower("text"), COPYRIGHT_LINES, ""), r"[^\p{L}\p{N}\n]+", " ")
     plain = texts.select(*keys, worded.alias("text"))
-    # Only texts that may name a licence need the slower rules and the runs.
+    # Only texts that may name a licence need the slower rules and the paragraphs.
     plain = plain.select(*keys, "text", F.col("text").rlike(NAMES_LICENSE).alias("named"))
     spelled = F.trim(F.regexp_replace("text", " ?\n ?", "\n"))
     for pattern, replacement in SPELLINGS:
@@ -92,25 +94,42 @@ def with_passages(texts: DataFrame) -> DataFrame:
     lines = plain.select(*keys, "named", F.transform(F.split("text", "\n"), lambda line: F.trim(line)).alias("lines"))
     blocks = lines.select(*keys, "named", "lines", F.filter(F.transform(
         F.split(F.array_join("lines", "\n"), "\n\n+"), lambda block: F.trim(block, F.lit("\n"))), lambda block: block != "").alias("blocks"))
-    n = F.size("blocks")
     none = F.array().cast("array<string>")
+    several = F.size("blocks") > 1
     longer = F.filter("blocks", lambda block: block.contains("\n"))
-    runs = F.when(F.col("named") & (n > 2), F.flatten(F.transform(
-        F.sequence(F.lit(2), F.least(F.lit(RUN_PARAGRAPHS), n - 1)),
-        lambda size: F.transform(F.sequence(F.lit(1), n - size + 1), lambda first: F.array_join(F.slice("blocks", first, size), "\n"))))).otherwise(none)
-    whole = F.when(n > 1, F.array(F.array_join("blocks", "\n"))).otherwise(none)
-    merged = F.transform(F.concat(longer, runs, whole), lambda unit: F.regexp_replace(unit, r"\s+", " "))
-    return blocks.select(*keys, F.concat(F.filter("lines", lambda line: line != ""), merged).alias("units"))
+    whole = F.when(several, F.array(F.array_join("blocks", "\n"))).otherwise(none)
 
+    def merged(passages: Column) -> Column:
+        return F.transform(passages, lambda passage: F.regexp_replace(passage, r"\s+", " "))
 
-def known_digests(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> DataFrame:
-    """Digest and name of each notice, computed like those of documents."""
-    rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in notices])
-    listed = spark.range(1).select(F.inline(rows))
-    # The whole notice comes last among its passages.
-    digest = F.sha2(F.element_at("units", -1), 256)
+    return blocks.select(
+        *keys, F.concat(F.filter("lines", lambda line: line != ""), merged(F.concat(longer, whole))).alias("passages"),
+        merged(F.when(F.col("named") & several, F.col("blocks")).otherwise(none)).alias("paragraphs"))
+
+
+def passage_digests(texts: DataFrame) -> DataFrame:
+    """A row for each passage: its ``digest``, and ``place`` if it is one of the text's paragraphs in order.
+
+    ``alone`` marks the whole text, and ``n`` is the number of its paragraphs.
+    """
+    keys = [column for column in texts.columns if column != "text"]
+    passages = with_passages(texts)
+    last = F.size("passages") - 1
+    alone = F.transform("passages", lambda passage, at: F.struct(passage.alias("passage"), (at == last).alias("alone"), F.lit(-1).alias("place")))
+    ordered = F.transform("paragraphs", lambda passage, at: F.struct(passage.alias("passage"), F.lit(False).alias("alone"), at.alias("place")))
+    # An outer explode: Spark would otherwise filter on the array first, and so compute it twice.
+    rows = passages.select(*keys, F.size("paragraphs").alias("n"), F.explode_outer(F.concat(alone, ordered)).alias("row"))
     # Never NULL: a join's test for NULL would be moved below the projections, and repeat all of their work.
-    return with_passages(listed).select(F.coalesce(digest, F.lit("")).alias("digest"), "license").distinct()
+    return rows.select(*keys, "n", "row.alone", "row.place", F.coalesce(F.sha2("row.passage", 256), F.lit("")).alias("digest"))
+
+
+def known_digests(spark: SparkSession, notices: tuple[tuple[str, str], ...]) -> DataFrame:
+    """The digest of each notice as a whole, and those of its paragraphs with their ``place``, computed like those of documents."""
+    rows = F.array(*[F.struct(F.lit(number).alias("notice"), F.lit(name).alias("license"), F.lit(text).alias("text"))
+                     for number, (name, text) in enumerate(notices)])
+    digests = passage_digests(spark.range(1).select(F.inline(rows)))
+    return digests.filter(F.col("alone") | (F.col("place") >= 0)).select(
+        "digest", "license", "notice", F.col("place").alias("nth"), F.when(F.col("alone"), 1).otherwise(F.col("n")).alias("needed"))
 
 
 def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
@@ -121,11 +140,14 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] | None =
     Documents without a known notice, empty and NULL texts have no row; rows
     that share a ``doc_id`` are counted together.
     """
-    units = with_passages(docs.select("doc_id", "text"))
-    # An outer explode: Spark would otherwise filter on the array first, and so compute it twice.
-    digests = units.select("doc_id", F.size("units").alias("n"), F.posexplode_outer("units").alias("at", "unit")).select(
-        "doc_id", (F.col("at") == F.col("n") - 1).alias("alone"), F.sha2("unit", 256).alias("digest"))
+    digests = passage_digests(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row_id")))
     # The digests are those of the given notices, a list of bounded length.
     known = F.broadcast(known_digests(docs.sparkSession, known_notices() if notices is None else notices))
-    return digests.join(known, "digest").groupBy("doc_id", "license").agg(
-        F.count("*").alias("n_passages"), F.bool_or("alone").alias("whole_text"))
+    alike = digests.join(known, "digest").filter((F.col("place") < 0) == (F.col("nth") < 0))
+    # Paragraphs that belong together are equally far from their places in the notice.
+    found = alike.groupBy("doc_id", "row_id", "license", "notice", (F.col("place") - F.col("nth")).alias("shift"), (F.col("place") < 0).alias("single")).agg(
+        F.count("*").alias("times"), F.max("needed").alias("needed"), F.max("n").alias("n"), F.bool_or("alone").alias("alone"))
+    # A text that is nothing but the notice has been counted as a whole.
+    complete = F.col("single") | ((F.col("times") == F.col("needed")) & (F.col("n") > F.col("needed")))
+    return found.filter(complete).groupBy("doc_id", "license").agg(
+        F.sum(F.when(F.col("single"), F.col("times")).otherwise(1)).alias("n_passages"), F.bool_or("alone").alias("whole_text"))
