@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.llm.storage import free_name, written
 from eventide.llm.text_bytes import ALPHANUMERIC, TextBytes, covered, text_slices
@@ -152,26 +153,28 @@ class SuffixAutomaton:
         firsts = np.flatnonzero(inside & ~np.concatenate([[False], joined])[:len(inside)])
         lasts = np.flatnonzero(inside & ~np.concatenate([joined, [False]])[:len(inside)]) + 1
         long = lasts - firsts >= self.shortest
+        # Code points up to each byte.
+        characters = np.concatenate([[0], np.cumsum((text.data & 0xC0) != 0x80)])
         hits: dict[int, list[tuple[int, int, set[str]]]] = {}
         for first, last in zip(firsts[long].tolist(), lasts[long].tolist(), strict=True):
             at = int(words.first[owners[first]])
             found = [(first + start - at, first + end - at, items)
                      for start, end, items in self.windows(known[first:last].tolist())]
             hits.setdefault(int(owners[first]), []).extend(found)
-        for i, source in enumerate(texts):
+        for i in range(len(texts)):
             row = {"n_words": int(words.counts[i]), "n_hit": 0, "items": [], "starts": [], "ends": []}
             row |= earlier[i] if earlier else {}
             if hits.get(i):
-                starts, ends = (x[words.first[i]:words.last[i]] - text.begins[i] for x in (words.starts, words.ends))
+                starts, ends = (characters[x[words.first[i]:words.last[i]]] - characters[text.begins[i]] for x in (words.starts, words.ends))
                 flags = covered(len(starts), *(np.array([x[k] for x in hits[i]]) for k in (0, 1)))
-                for start, end in zip(row["starts"], row["ends"], strict=True):
-                    flags |= (starts >= len(source.decode()[:start].encode())) & (ends <= len(source.decode()[:end].encode()))
+                if row["starts"]:
+                    flags |= covered(len(starts), np.searchsorted(starts, row["starts"]), np.searchsorted(ends, row["ends"], side="right"))
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]])))
                 row |= {
                     "n_hit": int(flags.sum()),
                     "items": sorted({name for x in hits[i] for name in x[2] if name is not None} | set(row["items"])),
-                    "starts": [len(source[:at].decode()) for at in starts[edges[::2]]],
-                    "ends": [len(source[:at].decode()) for at in ends[edges[1::2] - 1]],
+                    "starts": starts[edges[::2]].tolist(),
+                    "ends": ends[edges[1::2] - 1].tolist(),
                 }
             yield row
 
@@ -224,6 +227,18 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, column: str, *, window:
     return docs
 
 
+@F.arrow_udf(T.StringType())
+def without_ranges(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    """Each text with a line break in place of each range of code points."""
+    rest = []
+    for text, begins, stops in zip(texts, starts, ends, strict=True):
+        whole, begins, stops = text.as_py(), begins.as_py(), stops.as_py()
+        if begins:
+            whole = "\n".join(whole[at:end] for at, end in zip([0, *stops], [*begins, len(whole)], strict=True))
+        rest.append(whole)
+    return pa.array(rest, pa.string())
+
+
 def without_passages(docs: DataFrame, benchmark: DataFrame, *, max_coverage: float = MAX_COVERAGE) -> DataFrame:
     """Cut benchmark passages out of the documents, with the columns as before.
 
@@ -232,10 +247,5 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, *, max_coverage: flo
     """
     name = free_name(docs, "passages")
     found = with_passages(docs, benchmark, name)
-    starts, ends = F.col(f"{name}.starts"), F.col(f"{name}.ends")
-    gaps = F.zip_with(F.concat(F.array(F.lit(0).cast("bigint")), ends), F.concat(starts, F.array(F.length("text").cast("bigint"))),
-                      lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-    rest = F.array_join(F.transform(gaps, lambda gap: F.substring("text", gap.start + 1, gap.end - gap.start)), "\n")
-    text = F.when(F.col(f"{name}.n_hit") > 0, rest).otherwise(F.col("text"))
     kept = found.filter(F.col(f"{name}.n_hit") <= max_coverage * F.col(f"{name}.n_words"))
-    return kept.withColumn("text", text).select(*docs.columns)
+    return kept.withColumn("text", without_ranges("text", f"{name}.starts", f"{name}.ends")).select(*docs.columns)

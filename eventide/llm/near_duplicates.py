@@ -1,10 +1,10 @@
-"""Join of near-identical documents: n-gram Jaccard similarity through a MinHash LSH forest.
+"""Join of near-identical documents: n-gram Jaccard similarity through MinHash prefixes.
 
 A document is the set of its five-word shingles.  Documents with equal sets
-count as one text.  Every text has a path of MinHash values in each of 32
-prefix trees.  Matching starts from whole paths and shortens them until a
-pair at the threshold similarity shares a prefix in some tree with the target
-recall.  Texts that share a prefix, directly or through others, form a
+count as one text.  Every text has 32 sequences of MinHash values.  A formula
+sets how many leading values must agree, so that a pair at the threshold
+similarity shares a prefix in some sequence with the target recall.  Texts
+that share a prefix, directly or through others, form a
 candidate group.  The similarity of every two texts of a group is then
 computed exactly, in blocks, so that a task neither holds a large group nor
 emits its pairs.

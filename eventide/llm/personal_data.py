@@ -14,6 +14,7 @@ trees become conditional expressions, so no row leaves the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,6 +51,11 @@ BEFORE_PRICE = r"(?:\p{Sc}|(?:^|[^\p{L}])(?:USD|EUR|GBP|CHF|JPY)) ?$"
 BEFORE_HEX_END = r"[0-9][0-9a-f]*[a-f]$"
 #: An amount with thousands and cents, and a quantity at a price.
 AMOUNT = r"^[0-9]{1,3}(?: [0-9]{3})+\.[0-9]{2}$|^[0-9.]+ @ ?[0-9.]+$"
+#: A number with spaces between its thousands, and sizes in a row.  A phone number can look alike, but is named as such.
+COUNT = r"^[1-9][0-9]{0,2}(?: [0-9]{3})+$|^[1-9][0-9]{2,3}(?: [1-9][0-9]{2,3}){2,}$"
+#: An at sign apart from its words, with no dot in what follows.
+AT_PLACE = r"(?: @ ?|@ |[(\[]at[)\]] ?)[A-Za-z0-9-]+$"
+BEFORE_DOI_END = r"(?i)(?:10\.[0-9]{4,9}/|doi[:./ ])[^\s]*$"
 
 #: Documents that the trees are fitted on, at most.
 SAMPLE_DOCUMENTS = 20_000
@@ -62,24 +68,54 @@ MIN_PRECISION = 0.98
 Node = tuple[str, float, "Node", "Node"] | float
 
 
+#: Items of an array that are worked on together, so that a text with many findings takes little more than its share of time.
+BLOCK = 256
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often and deeply it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_blocks(items: Column) -> Column:
+    """An array as an array of parts of up to ``BLOCK`` items."""
+    return once(items, lambda every: F.transform(
+        F.filter(F.sequence(F.lit(0), F.floor(F.size(every) / BLOCK).cast("int")), lambda at: at * BLOCK < F.size(every)),
+        lambda at: F.slice(every, at * BLOCK + 1, F.lit(BLOCK))))
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The numbers (0 or more) of an array combined up to each item, by addition or maximum."""
+    none = F.array().cast("array<int>")
+
+    def add(seen: Column, number: Column) -> Column:
+        now = combine(seen.now, number)
+        return F.struct(now.alias("now"), F.concat(seen.all, F.array(now)).alias("all"))
+
+    def append(seen: Column, block: Column) -> Column:
+        moved = F.transform(block.all, lambda number: combine(number, seen.now))
+        return F.struct(combine(seen.now, block.now).alias("now"), F.concat(seen.all, F.array(moved)).alias("all"))
+
+    blocks = F.transform(in_blocks(numbers), lambda block: F.aggregate(block, F.struct(F.lit(0).alias("now"), none.alias("all")), add))
+    start = F.struct(F.lit(0).alias("now"), F.array().cast("array<array<int>>").alias("all"))
+    return F.aggregate(blocks, start, append, lambda seen: F.flatten(seen.all))
+
+
 def located(text: Column, pattern: str, kind: str) -> Column:
     """All matches of a pattern as structs of start and end in code points, kind, value and the text before."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     empty = F.array().cast("array<struct<start: int, order: int, end: int, value: string, before: string>>")
-    pairs = F.arrays_zip(values.alias("value"), gaps.alias("gap"))
-    start = F.struct(F.lit(0).alias("end"), empty.alias("found"))
+    pairs = F.filter(F.arrays_zip(values.alias("value"), gaps.alias("gap")), lambda pair: pair.value.isNotNull())
 
-    def place(seen: Column, pair: Column) -> Column:
-        begin = seen.end + F.length(pair.gap)
-        end = begin + F.length(pair.value)
-        item = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("order"), end.alias("end"), pair.value.alias("value"),
-                        F.right(pair.gap, F.lit(CONTEXT_CHARACTERS)).alias("before"))
-        return F.struct(end.alias("end"), F.concat(seen.found, F.array(item)).alias("found"))
+    def placed(found: Column) -> Column:
+        ends = running(F.transform(found, lambda pair: F.length(pair.gap) + F.length(pair.value)), Column.__add__)
+        return F.zip_with(found, ends, lambda pair, end: F.struct(
+            (end - F.length(pair.value)).alias("start"), F.lit(KINDS.index(kind)).alias("order"), end.alias("end"), pair.value.alias("value"),
+            F.right(pair.gap, F.lit(CONTEXT_CHARACTERS)).alias("before")))
 
-    matched = F.filter(pairs, lambda pair: pair.value.isNotNull())
     likely = text.rlike(HINTS.get(pattern, pattern)) & text.rlike(pattern)
-    return F.when(likely, F.aggregate(matched, start, place, lambda seen: seen.found)).otherwise(empty)
+    return F.when(likely, once(pairs, placed)).otherwise(empty)
 
 
 def digits(value: Column) -> Column:
@@ -117,17 +153,29 @@ def format_features(found: Column) -> dict[str, Column]:
 def is_something_else(found: Column) -> Column:
     """Whether a proposal is provably no personal data.
 
-    That is a date, a version, a price, the end of a hexadecimal string, or a
-    number that is too long for a phone and is no card.
+    That is a date, a version, a price, a count, a size, the end of a hexadecimal string or of a
+    DOI, a word after an at sign that stands apart, or a number that is too long for a phone and is no card.
     """
     value, before = found.value, found.before
     no_card = value.rlike("^[0-9]{16,}$") & ~((F.length(value) <= 19) & F.call_function("luhn_check", digits(value)))
     return (value.rlike(DATE) | value.rlike(AMOUNT) | (value.rlike(r"^[0-9]+(\.[0-9]+)+$") & before.rlike(BEFORE_VERSION))
-            | (value.rlike("^[0-9]") & (before.rlike(BEFORE_PRICE) | before.rlike(BEFORE_HEX_END))) | no_card)
+            | (value.rlike("^[0-9]") & (before.rlike(BEFORE_PRICE) | before.rlike(BEFORE_HEX_END))) | no_card
+            | (value.rlike(COUNT) & ~before.rlike(CONTEXT)) | value.rlike(AT_PLACE) | before.rlike(BEFORE_DOI_END))
+
+
+def overlaps(found: Column, blocks: Column) -> Column:
+    """Whether a finding overlaps one of those in ``blocks`` (see ``blocks_of``)."""
 
+    def meet(one: Column, other: Column) -> Column:
+        return (other.start < one.end) & (one.start < other.end)
 
-def overlaps(found: Column, others: Column) -> Column:
-    return F.exists(others, lambda other: (other.start < found.end) & (found.start < other.end))
+    return F.exists(blocks, lambda block: meet(found, block) & F.exists(block["items"], lambda other: meet(found, other)))
+
+
+def blocks_of(findings: Column) -> Column:
+    """Findings in order, in blocks with the range that each takes up."""
+    return F.transform(in_blocks(F.array_sort(findings)), lambda items: F.struct(
+        F.array_min(items["start"]).alias("start"), F.array_max(items["end"]).alias("end"), items.alias("items")))
 
 
 def with_candidates(docs: DataFrame, plain: str, wide: str) -> DataFrame:
@@ -205,7 +253,7 @@ def train_spans(docs: DataFrame, *, sample_documents: int = SAMPLE_DOCUMENTS) ->
     usable = docs.select("doc_id", "text").dropna()
     chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
     sampled = usable.join(F.broadcast(chosen.distinct()), "doc_id")
-    found = with_candidates(sampled, "plain", "wide").select(
+    found = with_candidates(sampled, "plain", "wide").withColumn("plain", blocks_of(F.col("plain"))).select(
         "doc_id", "plain", F.explode_outer("wide").alias("found"))
     columns = format_features(F.col("found"))
     label = F.when(overlaps(F.col("found"), F.col("plain")), True).when(is_something_else(F.col("found")), False)
@@ -240,7 +288,8 @@ def with_findings(docs: DataFrame, model: SpanModel, plain: str, added: str) ->
     in ``KINDS``.  NULL texts have no findings.
     """
     found = with_candidates(docs, plain, added)
-    new = F.filter(added, lambda item: ~overlaps(item, F.col(plain)) & ~is_something_else(item) & model.accepts(item))
+    new = once(F.struct(blocks_of(F.col(plain)).alias("plain"), F.col(added).alias("wide")), lambda both: F.filter(
+        both.wide, lambda item: ~overlaps(item, both.plain) & ~is_something_else(item) & model.accepts(item)))
     return found.withColumns({plain: F.array_sort(plain), added: F.array_sort(new)})
 
 
@@ -250,15 +299,24 @@ def redacted(text: Column, findings: Column) -> Column:
     ``findings`` are sorted by start.
     """
     names = F.array(*[F.lit(f"[{kind}]") for kind in KINDS])
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
-    def cut(seen: Column, item: Column) -> Column:
-        piece = F.concat(F.substring(text, seen.at + 1, item.start - seen.at), F.element_at(names, item.order + 1))
-        return F.struct(F.greatest(seen.at, item.end).alias("at"),
-                        F.concat(seen.text, F.when(item.start >= seen.at, piece).otherwise(F.lit(""))).alias("text"))
+    def cut(found: Column) -> Column:
+        # ``at`` is where the text before a finding begins, and ``done`` where the findings so far end.
+        done = running(found["end"], F.greatest)
+        spans = F.zip_with(found, F.arrays_zip(F.concat(F.array(F.lit(0)), done).alias("at"), done.alias("done")), lambda item, reached: F.struct(
+            item.start.alias("start"), item.order.alias("order"), reached.at.alias("at"), reached.done.alias("done")))
+        spans = F.filter(spans, lambda span: span.start.isNotNull())
+
+        def pieces(block: Column) -> Column:
+            first = block[0].at
+            part = F.substring(text, first + 1, F.element_at(block, -1).done - first)
+            return once(part, lambda passage: F.array_join(F.transform(block, lambda span: F.when(span.start >= span.at, F.concat(
+                F.substring(passage, span.at - first + 1, span.start - span.at), F.element_at(names, span.order + 1))).otherwise("")), ""))
+
+        rest = F.substring(text, F.array_max(found["end"]) + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(in_blocks(spans), pieces), ""), rest)
 
-    rest = F.aggregate(findings, start, cut, lambda seen: F.concat(seen.text, F.substring(text, seen.at + 1, F.length(text))))
-    return F.when(F.size(findings) > 0, rest).otherwise(text)
+    return F.when(F.size(findings) > 0, once(findings, cut)).otherwise(text)
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:

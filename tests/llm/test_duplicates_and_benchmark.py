@@ -117,3 +117,16 @@ def test_empty_benchmark(spark):
     docs = spark.createDataFrame(list(enumerate(DOCUMENTS)), "doc_id bigint, text string")
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
     assert without_passages(docs, benchmark).count() == len(DOCUMENTS)
+
+
+def test_long_texts_with_many_passages(spark):
+    """A text with thousands of short passages is searched and cut in one go."""
+    benchmark = spark.createDataFrame([("a", "näive words stand here"), ("b", "other item")], "item_id string, text string")
+    text = "Näive words stand here, é filler text and more of it. ".replace("Näive", "näive") * 20_000
+    docs = spark.createDataFrame([(1, text), (2, "clean")], "doc_id bigint, text string")
+    for block_words in (3, 100):
+        found = with_passages(docs, benchmark, "found", block_words=block_words).filter("doc_id = 1").first().found
+        assert (found.n_hit, len(found.starts)) == (80_000, 20_000)
+        assert all(text[start:end] == "näive words stand here" for start, end in zip(found.starts, found.ends, strict=True))
+    rows = {row.doc_id: row.text for row in without_passages(docs, benchmark, max_coverage=0.9).collect()}
+    assert rows == {1: text.replace("näive words stand here", "\n"), 2: "clean"}
