@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from eventide.llm.array_blocks import without_ranges
 from eventide.llm.storage import free_name, written
 from eventide.llm.text_bytes import ALPHANUMERIC, TextBytes, covered, text_slices
 
@@ -227,18 +227,6 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, column: str, *, window:
     return docs
 
 
-@F.arrow_udf(T.StringType())
-def without_ranges(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    """Each text with a line break in place of each range of code points."""
-    rest = []
-    for text, begins, stops in zip(texts, starts, ends, strict=True):
-        whole, begins, stops = text.as_py(), begins.as_py(), stops.as_py()
-        if begins:
-            whole = "\n".join(whole[at:end] for at, end in zip([0, *stops], [*begins, len(whole)], strict=True))
-        rest.append(whole)
-    return pa.array(rest, pa.string())
-
-
 def without_passages(docs: DataFrame, benchmark: DataFrame, *, max_coverage: float = MAX_COVERAGE) -> DataFrame:
     """Cut benchmark passages out of the documents, with the columns as before.
 
@@ -248,4 +236,5 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, *, max_coverage: flo
     name = free_name(docs, "passages")
     found = with_passages(docs, benchmark, name)
     kept = found.filter(F.col(f"{name}.n_hit") <= max_coverage * F.col(f"{name}.n_words"))
-    return kept.withColumn("text", without_ranges("text", f"{name}.starts", f"{name}.ends")).select(*docs.columns)
+    rest = without_ranges(F.col("text"), F.col(f"{name}.starts"), F.col(f"{name}.ends"))
+    return kept.withColumn("text", F.when(F.col(f"{name}.n_hit") > 0, rest).otherwise(F.col("text"))).select(*docs.columns)

@@ -21,6 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.array_blocks import in_blocks, once
 from eventide.llm.storage import free_name
 
 #: Kinds of findings, in the order in which those with the same start are listed.
@@ -68,22 +69,6 @@ MIN_PRECISION = 0.98
 Node = tuple[str, float, "Node", "Node"] | float
 
 
-#: Items of an array that are worked on together, so that a text with many findings takes little more than its share of time.
-BLOCK = 256
-
-
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often and deeply it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
-def in_blocks(items: Column) -> Column:
-    """An array as an array of parts of up to ``BLOCK`` items."""
-    return once(items, lambda every: F.transform(
-        F.filter(F.sequence(F.lit(0), F.floor(F.size(every) / BLOCK).cast("int")), lambda at: at * BLOCK < F.size(every)),
-        lambda at: F.slice(every, at * BLOCK + 1, F.lit(BLOCK))))
-
-
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The numbers (0 or more) of an array combined up to each item, by addition or maximum."""
     none = F.array().cast("array<int>")
