@@ -1,8 +1,10 @@
 """Near duplicates and benchmark passages against brute force, on small made-up texts."""
 
+import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from eventide.llm import near_duplicates
@@ -62,9 +64,38 @@ def test_no_documents(spark):
 
 
 def test_prefixes_shorten_until_the_target_recall():
-    lengths = [near_duplicates.prefix_length(0.8, recall) for recall in (0.5, 0.9, 0.999)]
-    assert lengths == sorted(lengths, reverse=True)
-    assert 1 - (1 - 0.8 ** lengths[2]) ** near_duplicates.TREES >= 0.999
+    longest = near_duplicates.PATH_LENGTH
+    without_evidence = near_duplicates.shortened(longest, {}, 0.8, 0.999)
+    assert near_duplicates.chance_found(0.8, without_evidence) >= 0.999 > near_duplicates.chance_found(0.8, without_evidence + 1)
+    assert near_duplicates.shortened(longest, {0.95: 10_000}, 0.8, 0.999) == longest
+    assert near_duplicates.shortened(longest, {0.95: 10_000, 0.8: 1_000}, 0.8, 0.999) == longest - 1
+    assert near_duplicates.shortened(longest, {0.8: 10_000}, 0.8, 0.999) == without_evidence
+
+
+def test_neighbours_hold_every_common_prefix(spark):
+    """Made-up paths over many partitions: texts hang together just as their prefixes say."""
+    chance = random.Random(3)
+    texts = {key: [[chance.randrange(2) for _ in range(near_duplicates.PATH_LENGTH)] for _ in range(near_duplicates.TREES)] for key in range(40)}
+    rows = [(key, b"".join(np.array([tree, *path], np.uint16).tobytes() for tree, path in enumerate(paths))) for key, paths in texts.items()]
+    near = near_duplicates.neighbours(spark.createDataFrame(rows, "text_key bigint, paths binary"), 6).collect()
+    for length in (6, 8, 10):
+        for tree in range(near_duplicates.TREES):
+            for a, b in itertools.combinations(texts, 2):
+                if texts[a][tree][:length] == texts[b][tree][:length]:
+                    assert joined(near, length, a) == joined(near, length, b)
+    for row in near:
+        assert any(a[:row.common] == b[:row.common] for a, b in zip(texts[row.text_key], texts[row.neighbour], strict=True))
+
+
+def joined(near, length, start):
+    """The texts that hang together with one of them."""
+    found, before = {start}, 0
+    while len(found) > before:
+        before = len(found)
+        for row in near:
+            if row.common >= length and found & {row.text_key, row.neighbour}:
+                found |= {row.text_key, row.neighbour}
+    return found
 
 
 def test_connected_follows_a_long_chain(spark):
