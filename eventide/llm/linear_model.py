@@ -47,15 +47,16 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def fit(features: Features, grades: np.ndarray, *, dimensions: int, penalty: float = 1e-4, steps: int = 150,
+def fit(features: Features, grades: np.ndarray, *, dimensions: int, levels: int = 0, penalty: float = 1e-4, steps: int = 150,
         rate: float = 0.3, raising_only: bool = False) -> LinearModel:
     """Fit by gradient descent with per-weight step sizes; grades weigh alike whatever their frequency.
 
+    There are ``levels`` grades above zero, or as many as occur if that is more.
     ``raising_only`` keeps weights from falling below zero, for features that
     may speak for a higher grade but never against it.
     """
     grades = np.asarray(grades, int)
-    levels = int(grades.max(initial=0)) if len(grades) else 0
+    levels = max(levels, int(grades.max(initial=0))) if len(grades) else 0
     used, columns = np.unique(features.columns, return_inverse=True)
     weights = np.zeros(len(used))
     thresholds = np.arange(max(levels, 1), dtype=float)

@@ -5,7 +5,8 @@ count.  Only words whose presence goes with the toxic label get a weight, so
 a long clean text gathers no score from noise.
 
 Labels say toxic or not.  A toxic document's grade is 1, 2 or 3, by how many
-such words it holds (thirds of the labelled toxic documents).  The model shares its weights across the ordered thresholds.
+such words it holds (thirds of the labelled toxic documents).  The model
+shares its weights across the ordered thresholds.
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ from eventide.llm.text_bytes import ALPHANUMERIC, TextBytes, text_slices
 DIMENSION_BITS = 22
 #: Labelled documents that the model is fitted on, at most.
 SAMPLE_ROWS = 8000
-#: How far a word's share among toxic documents must lie above chance, in standard deviations.
-MIN_ASSOCIATION = 7.0
+#: How far a word's share among toxic documents must lie above chance, in standard deviations: the best of these is taken.
+ASSOCIATIONS = (7.0, 6.0, 5.0)
 MIN_TOXIC_DOCUMENTS = 4
+#: Parts of the labelled documents that are left out of the fit in turn.
+FOLDS = 8
 TOP_GRADE = 3
 #: What a share of clean documents called toxic costs against the same share of toxic ones missed.
 FALSE_ALARM_COST = 10.0
@@ -59,37 +62,66 @@ def features(texts: list[bytes], used: np.ndarray | None = None) -> Features:
     return Features(rows, columns, np.log2(1 + times).astype(np.float32), len(texts))
 
 
-def associated(known: Features, toxic: np.ndarray) -> np.ndarray:
-    """Flags of the words that toxic documents hold far more often than others."""
+def associated(known: Features, toxic: np.ndarray, least: float) -> np.ndarray:
+    """Flags of the words whose share among toxic documents lies ``least`` standard deviations above chance."""
     size = 1 << DIMENSION_BITS
     everywhere = np.bincount(known.columns, minlength=size)
     among_toxic = np.bincount(known.columns[toxic[known.rows]], minlength=size)
     share = toxic.mean()
     spread = np.sqrt(np.maximum(everywhere * share * (1 - share), 1e-9))
-    return (among_toxic >= MIN_TOXIC_DOCUMENTS) & (among_toxic - everywhere * share >= MIN_ASSOCIATION * spread)
+    return (among_toxic >= MIN_TOXIC_DOCUMENTS) & (among_toxic - everywhere * share >= least * spread)
+
+
+def fit_grades(known: Features, toxic: np.ndarray, least: float) -> LinearModel:
+    """Choose words, grade the toxic documents by them, and fit."""
+    used = associated(known, toxic, least)
+    inside = used[known.columns]
+    known = Features(known.rows[inside], known.columns[inside], known.values[inside], known.n_rows)
+    found = np.bincount(known.rows, minlength=known.n_rows)
+    cuts = np.quantile(found[toxic], np.arange(1, TOP_GRADE) / TOP_GRADE)
+    grades = np.where(toxic, 1 + np.searchsorted(cuts, found), 0)
+    return fit(
+        known, grades, dimensions=1 << DIMENSION_BITS, levels=TOP_GRADE, penalty=1e-3, steps=300, rate=0.1, raising_only=True)
+
+
+def cross_fitted(known: Features, toxic: np.ndarray, least: float) -> tuple[LinearModel, np.ndarray]:
+    """The mean of models that each leave out one fold, and every row's score by the model that did not see it."""
+    fold = np.zeros(known.n_rows, int)
+    for kind in (toxic, ~toxic):
+        fold[kind] = np.arange(kind.sum()) % FOLDS
+    weights, thresholds = np.zeros(1 << DIMENSION_BITS, np.float32), np.zeros(TOP_GRADE)
+    scores = np.zeros(known.n_rows)
+    for k in range(FOLDS):
+        unseen = fold == k
+        model = fit_grades(known.take(~unseen), toxic[~unseen], least)
+        scores[unseen] = model.scores(known.take(unseen))
+        weights += model.weights / FOLDS
+        thresholds += model.thresholds / FOLDS
+    return LinearModel(weights, thresholds), scores
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, *, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Fit on labelled documents (``toxic`` 1 or 0); every fourth sets the score where they part.
+    """Fit on labelled documents (``toxic`` 1 or 0).
 
-    Without labels of both kinds, no document is toxic.
+    The choice of words and the score where the two kinds part rest on scores
+    by models that did not see the document.  Without two labels of each
+    kind, or where no words tell them apart, no document is toxic.
     """
     sample = labelled_sample(docs, labels, "toxic", sample_rows)
     toxic = np.array([grade > 0 for _, grade in sample], bool)
-    held = np.arange(len(sample)) % 4 == 3
-    if len(set(toxic[held])) < 2 or len(set(toxic[~held])) < 2:
-        return ToxicityModel(LinearModel(np.zeros(1 << DIMENSION_BITS, np.float32), np.zeros(1)), 0.0, -20.0)
+    best, chosen = 0.0, ToxicityModel(LinearModel(np.zeros(1 << DIMENSION_BITS, np.float32), np.zeros(1)), 0.0, -20.0)
+    if min(toxic.sum(), (~toxic).sum()) < 2:
+        return chosen
     known = joined([features([text for text, _ in sample[i:i + 500]]) for i in range(0, len(sample), 500)])
-    used = associated(known, toxic)
-    inside = used[known.columns]
-    known = Features(known.rows[inside], known.columns[inside], known.values[inside], known.n_rows)
-    found = np.bincount(known.rows, minlength=len(sample))
-    cuts = np.quantile(found[toxic], np.arange(1, TOP_GRADE) / TOP_GRADE)
-    grades = np.where(toxic, 1 + np.searchsorted(cuts, found), 0)
-    model = fit(known, grades, dimensions=1 << DIMENSION_BITS, penalty=1e-3, steps=300, rate=0.1, raising_only=True)
-    scores = model.scores(known)[held]
-    slope, _ = calibrate(scores, toxic[held])
-    return ToxicityModel(model, slope, -slope * best_cut(scores, toxic[held], FALSE_ALARM_COST))
+    for least in ASSOCIATIONS:
+        model, scores = cross_fitted(known, toxic, least)
+        cut = best_cut(scores, toxic, FALSE_ALARM_COST)
+        called = scores >= cut
+        worth = called[toxic].mean() - FALSE_ALARM_COST * called[~toxic].mean()
+        if worth > best:
+            slope, _ = calibrate(scores, toxic)
+            best, chosen = worth, ToxicityModel(model, slope, -slope * cut)
+    return chosen
 
 
 def grade_toxicity(model: ToxicityModel, *, min_chance: float = MIN_CHANCE) -> Callable[..., Column]:

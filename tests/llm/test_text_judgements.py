@@ -57,17 +57,25 @@ def test_quality_counts_and_held_out_verdicts(docs, labels, odd):
 
 
 def test_toxic_documents_are_found_and_clean_ones_left(docs, labels, odd):
-    test, train = held_out(labels)
+    # Only some ten examples of each toxic word are in this training set.
+    test, train = labels.filter("doc_id % 3 = 0"), labels.filter("doc_id % 3 > 0")
     grade = toxicity.grade_toxicity(toxicity.train_toxicity(docs, train))
     graded = docs.join(test, "doc_id").select(F.col("toxic").alias("label"), grade("text").alias("found")).collect()
-    # Only some ten examples of each toxic word are in this training set.
-    assert np.mean([row.found.toxic for row in graded if row.label]) > 0.8
+    assert np.mean([row.found.toxic for row in graded if row.label]) > 0.85
     assert np.mean([row.found.toxic for row in graded if not row.label]) < 0.01
     for row in graded:
         assert 0 <= row.found.chance <= row.found.severity <= toxicity.TOP_GRADE
     assert not any(row.found.toxic for row in odd.select(grade("text").alias("found")).collect())
 
 
+def test_words_that_tell_nothing_call_no_document_toxic(spark):
+    docs = spark.createDataFrame([(i, "the same words everywhere") for i in range(40)], "doc_id bigint, text string")
+    for toxic in (1, 2, 20):
+        labels = docs.select("doc_id", (F.col("doc_id") < toxic).cast("int").alias("toxic"))
+        grade = toxicity.grade_toxicity(toxicity.train_toxicity(docs, labels))
+        assert not any(row.found.toxic for row in docs.select(grade("text").alias("found")).collect())
+
+
 def test_models_without_labels_let_documents_pass(odd, labels):
     none = labels.limit(0)
     assert not any(x.t.toxic for x in odd.select(toxicity.grade_toxicity(toxicity.train_toxicity(odd, none))("text").alias("t")).collect())
