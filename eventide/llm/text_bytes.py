@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are read in slices of about this many bytes, which bounds memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
