@@ -60,7 +60,9 @@ def ngrams(text: TextBytes, words: Runs) -> Iterator[tuple[np.ndarray, np.ndarra
         yield hashes >> shift, np.searchsorted(firsts, words.first), np.searchsorted(firsts, words.last)
     for size in CHARACTER_SIZES:
         starts = np.arange(1, max(len(text.data) - size, 1))
-        yield text.hashes(starts, starts + size) >> shift, text.begins - 1, np.maximum(text.begins, text.ends - size + 1) - 1
+        first, last = text.begins - 1, np.maximum(text.begins, text.ends - size + 1) - 1
+        # Texts shorter than the n-gram have none, and at the end of the batch they begin behind the last one.
+        yield text.hashes(starts, starts + size) >> shift, np.minimum(first, len(starts)), np.minimum(last, len(starts))
 
 
 def features(texts: list[bytes]) -> Features:
