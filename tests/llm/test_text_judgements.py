@@ -56,6 +56,17 @@ def test_quality_counts_and_held_out_verdicts(docs, labels, odd):
     assert np.mean([row.found.kept == bool(row.quality) for row in judged]) > 0.98
 
 
+@pytest.mark.parametrize("last", ["", "a", "ab", "é"])
+def test_quality_of_short_texts_at_the_end_of_a_batch(spark, docs, labels, last):
+    """A text too short for an n-gram of characters is judged the same wherever it stands."""
+    judge = quality.judge_quality(quality.train_quality(docs.limit(200), labels))
+    long = "a text of more than ten words that stands before or behind the short one"
+    rows = [spark.createDataFrame(enumerate(texts), "doc_id bigint, text string").coalesce(1).select("text", judge("text").alias("found")).collect()
+            for texts in ([long, last], [last, long], [long, last, last])]
+    found = [{row.text: row.found for row in part} for part in rows]
+    assert found[0] == found[1] == found[2]
+
+
 def test_toxic_documents_are_found_and_clean_ones_left(docs, labels, odd):
     # Only some ten examples of each toxic word are in this training set.
     test, train = labels.filter("doc_id % 3 = 0"), labels.filter("doc_id % 3 > 0")
