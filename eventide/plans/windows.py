@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import windows as wn
@@ -50,14 +50,36 @@ def person_session_totals(spark: SparkSession, folder: str) -> DataFrame:
     return wn.session_windows(timed_events(spark, folder), "person", "event_time", TEN_MINUTES, count_and_total())
 
 
-def first_arrived() -> dict:
-    """Aggregate ``__first``: the (seq, person) of the earliest arrival."""
-    return {"__first": ("min", F.struct(F.col("seq").alias("seq"), F.col("person").alias("person")))}
+def arrival() -> Column:
+    """The place of a row in the order of arrival; one without a ``seq`` comes first."""
+    return F.coalesce(F.col("seq"), F.lit(-(1 << 63)))
+
+
+def first_arrival() -> dict:
+    """Aggregate ``__first``: the place of the earliest arrival."""
+    return {"__first": ("min", arrival())}
+
+
+def with_first_person(windows: DataFrame, events: DataFrame) -> DataFrame:
+    """Replace ``__first`` by ``first_person``, the person of the row that arrived first.
+
+    The first two columns say where a window starts and ends.  Persons are
+    looked up afterwards because an aggregate that carries texts has to sort
+    all rows, and one of numbers does not.  Windows over all persons are at
+    least a fixed time apart, so there are few of them however many events
+    they hold, and they go to every task.
+    """
+    start, end, *_ = windows.columns
+    rows = events.select(arrival().alias("__arrival"), F.col("event_time").alias("__time"), F.col("person").alias("__person"))
+    inside = (F.col("__time") >= F.col(start)) & (F.col("__time") < F.col(end))
+    found = rows.join(F.broadcast(windows), (F.col("__arrival") == F.col("__first")) & inside)
+    return found.groupBy(*windows.columns).agg(F.min(F.struct("__person")).alias("__found")).select(
+        *[c for c in windows.columns if c != "__first"], F.col("__found.__person").alias("first_person"))
 
 
 def _all_windows(df: DataFrame, size: _dt.timedelta, slide: _dt.timedelta | None) -> DataFrame:
-    out = wn.window_aggregate(df, None, "event_time", size, {**count_and_total(), **first_arrived()}, slide=slide)
-    return out.select("window_start", "window_end", "events", "total", F.col("__first.person").alias("first_person"))
+    out = wn.window_aggregate(df, None, "event_time", size, {**count_and_total(), **first_arrival()}, slide=slide)
+    return with_first_person(out.drop("max_ts"), df)
 
 
 def all_minute_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +94,8 @@ def all_sliding_minute_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_session_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions over all events, split where event time pauses over a minute."""
-    out = wn.session_windows(timed_events(spark, folder), None, "event_time", MINUTE, {**count_and_total(), **first_arrived()})
-    return out.select("session_start", "session_end", "events", "total", F.col("__first.person").alias("first_person"))
+    events = timed_events(spark, folder)
+    return with_first_person(wn.session_windows(events, None, "event_time", MINUTE, {**count_and_total(), **first_arrival()}), events)
 
 
 def person_hourly_min(spark: SparkSession, folder: str) -> DataFrame:

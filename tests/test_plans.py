@@ -53,3 +53,21 @@ def test_scan_filters_reach_parquet(spark):
 def test_clock_and_watermark_read_the_input_twice_at_most(spark, job):
     """Once for the summaries of all buckets, once for the rows."""
     assert len(re.findall(r"FileScan parquet", plan(job(spark, data_dir("sf0.001"))))) <= 2
+
+
+@pytest.mark.parametrize("job", [windows.all_minute_totals, windows.all_sliding_minute_totals, windows.all_session_totals],
+                         ids=lambda j: j.__name__)
+def test_windows_over_all_persons_are_totalled_without_a_sort(spark, job):
+    """Only the few rows that arrived first in a window may be sorted, after the join that finds them."""
+    text = plan(job(spark, data_dir("sf0.001")))
+    assert "SortAggregate" not in text[text.index("BroadcastHashJoin"):]
+
+
+def test_first_person_of_equal_or_missing_arrivals(spark, tmp_path):
+    """Made-up rows: two share the least ``seq`` of a window, and in another window a row has none."""
+    rows = [(2, 5, "b"), (1, 6, "c"), (1, 7, "a"), (3, 70, "d"), (None, 80, "e"), (4, 200, None), (5, 201, "f")]
+    events = spark.createDataFrame(rows, "seq bigint, second bigint, person string").selectExpr(
+        "seq", "'s' AS source", "'event' AS kind", "timestamp_seconds(second) AS event_time", "person", "1L AS incoming")
+    events.write.parquet(f"{tmp_path}/incoming_events.parquet")
+    for job in (windows.all_minute_totals, windows.all_session_totals):
+        assert sorted(row.first_person or "-" for row in job(spark, str(tmp_path)).collect()) == ["-", "a", "e"]
