@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventide.operators.joins import interval_join
 from eventide.plans import ingest, joins, lateness, streams, windows
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -59,6 +61,19 @@ def test_stream_over_many_files_equals_batch(spark, many_files, job, sql):
         spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
+def test_each_micro_batch_joins_once(spark):
+    """New and carried rows go through one join, so that no row is shuffled for several."""
+    joined = []
+
+    def pairs_of(incoming, grades):
+        joined.append(1)
+        return interval_join(grades, incoming, "person", "event_time", -streams.TWO_SECONDS, streams.TWO_SECONDS)
+
+    time = F.col("event_time")
+    streams._joined_streams(spark, data_dir("sf0.001"), "joined-once", time.isNotNull(), time, pairs_of)
+    assert len(joined) == streams.CHUNKS
+
+
 def test_native_windows_run(spark):
     out = streams.streamed_native_hourly_totals(spark, data_dir("sf0.001"))
     assert out.columns == ["person", "window_start", "window_end", "events", "total"]
