@@ -2,12 +2,14 @@
 
 The tokenizer splits at white space before it merges pieces, so the ids of a
 text are the ids of its space-separated words in order.  Most words of a text
-have been seen before; only new ones go through the tokenizer.
+have been seen before.  Most new ones are letters with punctuation behind them,
+which are pieces of their own, so letters go straight to the merging step.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -16,44 +18,58 @@ import numpy as np
 #: Words kept per Python worker; the store starts afresh beyond it.
 MAX_WORDS = 1_000_000
 
-#: A character that ends each new word in the joined text, so that its ids can be cut apart.
-_MARK = "\x01"
+#: ASCII and Latin-1 letters.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+#: A word that begins with all its letters up to an ASCII character.  A combining mark would change the letter before it.
+_LETTERS_FIRST = re.compile(rf"([{_LETTERS}]++)([\x00-\x7F].*)?", re.DOTALL)
 
 
-class WordTokens:
-    """Encodes texts with a ``tokenizers`` file whose pieces never span white space."""
+class WordTokens(dict[str, bytes]):
+    """Encodes texts with a ``tokenizers`` file whose pieces never span white space.
+
+    It maps words to their ids, and learns a word when it is first looked up.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__({"": b""})
         self._tokenizer = Tokenizer.from_file(path)
-        self._ids: dict[str, bytes] = {"": b""}
-        (self._mark,) = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self._model = self._tokenizer.model
+        forms = ["".join(self._pieces(letter)) for letter in _LETTERS]
+        self._forms = dict(zip(map(ord, _LETTERS), forms, strict=True))
+        # Other tokenizers may join letters to what follows, or have whole words as added tokens.
+        self._letters_apart = self._pieces(f"{_LETTERS}.") == ["".join(forms), "."] and not any(
+            token.content[0] in _LETTERS for token in self._tokenizer.get_added_tokens_decoder().values())
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; NULL has none."""
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self._ids) > MAX_WORDS:
-            self._ids = {"": b""}
-        known = self._ids
-        self._learn([word for word in set().union(*words) if word not in known])
-        return [b"".join([known[word] for word in text]) for text in words]
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [word for word in words if _MARK not in word]
-        if plain:
-            joined = f" {_MARK} ".join(plain)
-            ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-            cuts = np.flatnonzero(ids == self._mark)
-            data, begin = ids.tobytes(), 0
-            for word, end in zip(plain, [*(4 * cuts).tolist(), len(data)], strict=True):
-                self._ids[word] = data[begin:end]
-                begin = end + 4
-        for word in words:
-            if _MARK in word:
-                ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-                self._ids[word] = np.array(ids, "<u4").tobytes()
+        if len(self) > MAX_WORDS:
+            self.clear()
+            self[""] = b""
+        return [b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))) for text in texts]
+
+    def __missing__(self, word: str) -> bytes:
+        parts = _LETTERS_FIRST.fullmatch(word) if self._letters_apart else None
+        if parts and parts[2]:
+            ids = self[parts[1]] + self[parts[2]]
+        elif parts:
+            ids = _packed([token.id for token in self._model.tokenize(word.translate(self._forms))])
+        else:
+            ids = _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        self[word] = ids
+        return ids
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the merging step gets of a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)

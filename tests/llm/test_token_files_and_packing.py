@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from eventide.llm import packing, token_files
 from eventide.llm.queries import WORD_TOKENIZER, tokenizer_file
@@ -42,6 +42,22 @@ def test_known_words_change_no_ids(ids):
         assert [np.frombuffer(x, "<u4").tolist() for x in found] == [ids[doc_id] for doc_id, _ in TEXTS]
 
 
+def test_letters_are_merged_once_for_all_punctuation(monkeypatch):
+    path = tokenizer_file(WORD_TOKENIZER)
+    encoder, text = WordTokens(path), "heronry, heronry. égrettes! (heronry,"
+    encoder.encode(["heronry égrettes , . ! (heronry,"])
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    monkeypatch.setattr(encoder, "_model", None)
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_tokenizer_that_joins_letters_and_punctuation(tmp_path):
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "a": 1, ",": 2, "a,": 3}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(str(tmp_path / "words.json"))
+    assert np.frombuffer(WordTokens(str(tmp_path / "words.json")).encode(["a a, , b"])[0], "<u4").tolist() == [1, 3, 2, 0]
+
+
 @pytest.mark.parametrize("values", [[], [0], [255, 256, 70_000, 2**32 - 1, 3], list(range(0, 200_000, 97))])
 def test_levels_give_back_every_id(values):
     levels = token_files.to_levels(np.array(values, np.uint32))
