@@ -1,6 +1,7 @@
 """Token files and packed windows against the tokenizer itself, on small made-up texts."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -51,6 +52,16 @@ def test_letters_are_merged_once_for_all_punctuation(monkeypatch):
     assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
+def test_ids_of_mixed_characters():
+    """Strings made up at random from letters, marks, digits, spaces and special tokens."""
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), WordTokens(tokenizer_file(WORD_TOKENIZER))
+    parts = [*"abXYéÉßÿÀ×ªº²İıΣςœ.,;'\"-_*#01 \n\t\x01\x1c\x85\xa0\u0301\u0327中ﬁ", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    choose = random.Random(5)
+    texts = ["".join(choose.choices(parts, k=choose.randint(1, 12))) for _ in range(5000)]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_tokenizer_that_joins_letters_and_punctuation(tmp_path):
     tokenizer = Tokenizer(models.WordLevel({"?": 0, "a": 1, ",": 2, "a,": 3}, unk_token="?"))
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
